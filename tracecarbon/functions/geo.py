@@ -29,8 +29,8 @@ def haversine_km(
     """
     p1 = F.radians(_col(lat1))
     p2 = F.radians(_col(lat2))
-    half_dlat = F.radians(_col(lat2) - _col(lat1)) / 2
-    half_dlon = F.radians(_col(lon2) - _col(lon1)) / 2
+    half_dlat = F.radians((_col(lat2) - _col(lat1)) / 2)
+    half_dlon = F.radians((_col(lon2) - _col(lon1)) / 2)
     a = F.pow(F.sin(half_dlat), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(half_dlon), 2)
     a = F.when(a > 1, F.lit(1.0)).otherwise(a)
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(1 - a))

@@ -17,24 +17,31 @@ POOLED_COLUMNS: tuple[str, ...] = (
 )
 
 
-def point_predecessors(matched: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """For every matched point, the previous point of its trip and the
-    great-circle distance from it.
+def trip_predecessors(
+    matched: DataFrame, bucket_seconds: int = 3600, extra_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """Matched points with ``prev_lat``, ``prev_lon``, ``prev_local_ts`` of the
+    preceding point of their trip and ``distance_km`` from it.
 
     Trips are ``(ID, tripkey)`` groups ordered by ``local_ts, lat, lon``;
-    rows equal in that order share coordinates, so ties cannot change the
-    result.  The first point of a trip has NULL ``prev_*`` and distance.
+    rows equal in that order share coordinates and time, so ties cannot
+    change the result.  The first point of a trip has NULL ``prev_*`` and
+    distance.  ``extra_cols`` of the matched rows are carried along.
     """
     trips = matched.filter(F.col("tripkey").isNotNull()).select(
-        "ID", "tripkey", "Main_Mode_std", "trip_complexity", "local_ts", "lat", "lon"
+        "ID", "tripkey", "Main_Mode_std", "trip_complexity", "local_ts", "lat", "lon", *extra_cols
     )
     with_prev = with_predecessor(
         trips, keys=["ID", "tripkey"], ts_col="local_ts", tie_cols=["lat", "lon"],
-        carry_cols=["lat", "lon"], bucket_seconds=bucket_seconds,
+        carry_cols=["lat", "lon", "local_ts"], bucket_seconds=bucket_seconds,
     )
-    return with_prev.withColumn(
-        "distance_km", haversine_km("prev_lat", "prev_lon", "lat", "lon")
-    ).select(*PREDECESSOR_COLUMNS)
+    return with_prev.withColumn("distance_km", haversine_km("prev_lat", "prev_lon", "lat", "lon"))
+
+
+def point_predecessors(matched: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """For every matched point, the previous point of its trip and the
+    great-circle distance from it (see :func:`trip_predecessors`)."""
+    return trip_predecessors(matched, bucket_seconds).select(*PREDECESSOR_COLUMNS)
 
 
 def filter_moving_segments(segments: DataFrame) -> DataFrame:
