@@ -27,6 +27,62 @@ CASES = [
     ("individuals_with_co2_pooled", "INDIVIDUALS_WITH_CO2_POOLED", ["ID"]),
 ]
 
+# Reports over the pipeline tables: compared on the table copy with odd rows.
+REPORTS = [
+    ("individual_retention", "INDIVIDUAL_RETENTION", None),
+    ("trip_retention_funnel", "TRIP_RETENTION_FUNNEL", None),
+    ("raw_mode_distribution", "RAW_MODE_DISTRIBUTION", None),
+    ("top_raw_modes", "TOP_RAW_MODES", None),
+    ("match_coverage", "MATCH_COVERAGE", None),
+    ("inspect_gps_with_trip", "INSPECT_GPS_WITH_TRIP", None),
+    ("stage_row_counts", "STAGE_ROW_COUNTS", None),
+    ("survey_column_quality", "SURVEY_COLUMN_QUALITY", None),
+    ("main_mode_consistency", "MAIN_MODE_CONSISTENCY", None),
+    ("person_day_status", "PERSON_DAY_STATUS", None),
+    ("gps_rejection_reasons", "GPS_REJECTION_REASONS", None),
+    ("gps_valid_flag_summary", "GPS_VALID_FLAG_SUMMARY", None),
+    ("trace_coverage", "TRACE_COVERAGE", None),
+    ("late_gps_uploads", "LATE_GPS_UPLOADS", None),
+    ("duplicate_gps_fixes", "DUPLICATE_GPS_FIXES", None),
+    ("deduplicated_gps_points", "DEDUPLICATED_GPS_POINTS", None),
+    ("orphan_trace_files", "ORPHAN_TRACE_FILES", None),
+    ("gps_persons_without_traces", "GPS_PERSONS_WITHOUT_TRACES", None),
+    ("gps_sampling_gaps", "GPS_SAMPLING_GAPS", None),
+    ("point_match_profile", "POINT_MATCH_PROFILE", None),
+    ("overlapping_trips", "OVERLAPPING_TRIPS", None),
+    ("declared_vs_observed_duration", "DECLARED_VS_OBSERVED_DURATION", None),
+    ("trip_speed_profile", "TRIP_SPEED_PROFILE", None),
+    ("implausible_speed_segments", "IMPLAUSIBLE_SPEED_SEGMENTS", None),
+    ("trips_without_movement", "TRIPS_WITHOUT_MOVEMENT", None),
+    ("trip_endpoints", "TRIP_ENDPOINTS", None),
+    ("population_summary", "POPULATION_SUMMARY", None),
+    ("emissions_by_car_ownership", "EMISSIONS_BY_CAR_OWNERSHIP", ["NB_CAR"]),
+    ("emissions_by_sex", "EMISSIONS_BY_SEX", None),
+    ("top_emitters", "TOP_EMITTERS", None),
+    ("emissions_by_mode_category", "EMISSIONS_BY_MODE_CATEGORY", None),
+    ("emissions_by_trip_complexity", "EMISSIONS_BY_TRIP_COMPLEXITY", None),
+    ("emissions_by_age_band", "EMISSIONS_BY_AGE_BAND", None),
+    ("emissions_by_household_size", "EMISSIONS_BY_HOUSEHOLD_SIZE", None),
+    ("emissions_by_licence_and_pass", "EMISSIONS_BY_LICENCE_AND_PASS", None),
+    ("weighted_population_emissions", "WEIGHTED_POPULATION_EMISSIONS", None),
+    ("emission_deciles", "EMISSION_DECILES", None),
+    ("emission_inequality", "EMISSION_INEQUALITY", None),
+    ("car_dependency_by_car_ownership", "CAR_DEPENDENCY_BY_CAR_OWNERSHIP", None),
+    ("person_mode_mix", "PERSON_MODE_MIX", None),
+    ("trip_distance_histogram", "TRIP_DISTANCE_HISTOGRAM", None),
+    ("daily_person_emissions", "DAILY_PERSON_EMISSIONS", None),
+    ("hourly_distance_profile", "HOURLY_DISTANCE_PROFILE", None),
+    ("unmatched_policy_difference", "UNMATCHED_POLICY_DIFFERENCE", None),
+    ("intermodal_transitions", "INTERMODAL_TRANSITIONS", None),
+    ("weighted_trip_mode_share", "WEIGHTED_TRIP_MODE_SHARE", None),
+    ("trip_start_hour_by_mode", "TRIP_START_HOUR_BY_MODE", None),
+    ("trips_per_person_day", "TRIPS_PER_PERSON_DAY", None),
+    ("od_zone_flows", "OD_ZONE_FLOWS", None),
+    ("daily_trip_sequence", "DAILY_TRIP_SEQUENCE", None),
+    ("gps_grid_density", "GPS_GRID_DENSITY", None),
+    ("home_location_estimate", "HOME_LOCATION_ESTIMATE", None),
+]
+
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql_name,ordered", CASES, ids=[c[0] for c in CASES])
@@ -37,3 +93,11 @@ def test_query_matches_reference(spark, data_root, folder_name, name, sql_name,
     got = getattr(queries, name)(spark, folder)
     expected = run_reference(reference_sql.with_stages(getattr(reference_sql, sql_name)), folder)
     assert_same_rows(got, expected, ordered_by=ordered)
+
+
+@pytest.mark.parametrize("name,sql_name,ordered", REPORTS, ids=[c[0] for c in REPORTS])
+def test_report_matches_reference(spark, data_root, name, sql_name, ordered):
+    folder = str(data_root / "odd") if (data_root / "odd").exists() else str(data_root / "sf0.01")
+    got = getattr(queries, name)(spark, folder)
+    expected = run_reference(reference_sql.with_stages(getattr(reference_sql, sql_name)), folder)
+    assert_same_rows(got, expected, ordered_by=ordered)

@@ -94,10 +94,15 @@ def top_k(df: DataFrame, order: Sequence[Column], columns: Sequence[str], k: int
 
 
 def top_emitters(result: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest weekly emitters (ties by ID) with demographics."""
+    """The ``k`` highest weekly emitters (ties by ID) with demographics.
+
+    Repeated person rows tie on ID; the remaining columns order them so the
+    result is deterministic.
+    """
     return top_k(
         result,
-        [F.col("co2_kg_per_week").desc(), F.col("ID").asc()],
+        [F.col("co2_kg_per_week").desc(), F.col("ID").asc(), F.col("AGE").asc_nulls_first(),
+         F.col("SEX").asc_nulls_first(), F.col("NB_CAR").asc_nulls_first()],
         ["ID", "AGE", "SEX", "NB_CAR", "co2_kg_per_week"],
         k,
     )
