@@ -20,9 +20,6 @@ _INT_SHAPE = r"^[+-]?[0-9]+\z"
 _POINT_DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Zone-free origin for bucketing TIMESTAMP_NTZ values by elapsed seconds.
-_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,13 +78,28 @@ def strict_timestamp(c: Column | str) -> Column:
 
 
 def ntz_seconds(c: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as long."""
-    return F.timestamp_diff("SECOND", F.expr(_NTZ_EPOCH), _col(c))
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as long.
+
+    Computed from the calendar date and clock fields, so no session time
+    zone is involved (casting to a zone-aware timestamp would shift local
+    times around daylight-saving changes).
+    """
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def ntz_micros(c: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as long."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(c))
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as long (zone-free)."""
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), as long."""
+    return ntz_seconds(end) - ntz_seconds(start)
 
 
 def id_from_path(c: Column | str) -> Column:
@@ -95,5 +107,5 @@ def id_from_path(c: Column | str) -> Column:
 
     ``raw/gps/10_5 (1).csv`` gives ``10_5 (1)``; case and spaces are kept.
     """
-    base = F.regexp_extract(_col(c), r"([^/]*)\z", 1)
-    return F.regexp_replace(base, r"\.csv\z", "")
+    base = F.substring_index(_col(c), "/", -1)
+    return F.when(base.endswith(".csv"), F.substring(base, F.lit(1), F.length(base) - 4)).otherwise(base)

@@ -1,6 +1,6 @@
 """Stage one: clean survey persons and declared trips.
 
-Filters keep their original semantics exactly (a placeholder marker list, a
+Filters are exact (a placeholder marker list, a
 NULL check, a cohort restriction) and casts follow the strict rules of
 :mod:`tracecarbon.functions.parsing`.  Every operator keeps all input columns
 in input order, so unknown survey columns pass through.

@@ -15,6 +15,8 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracecarbon.functions.parsing import seconds_between
+
 from tracecarbon.functions.geo import haversine_km
 from tracecarbon.operators.trajectory import trip_predecessors
 
@@ -27,14 +29,14 @@ FEATURES: tuple[str, ...] = (
 def trip_gps_features(matched: DataFrame) -> DataFrame:
     """One feature row per matched ``(ID, tripkey)`` from its points only."""
     p = trip_predecessors(matched, extra_cols=("speed",))
-    secs = F.timestamp_diff("SECOND", F.col("prev_local_ts"), F.col("local_ts"))
+    secs = seconds_between(F.col("prev_local_ts"), F.col("local_ts"))
     seg_kmh = F.when(secs > 0, F.col("distance_km") / (secs / 3600.0))
     dev = F.when(~F.isnan("speed"), F.col("speed"))
     start = F.min(F.struct("local_ts", "lat", "lon"))
     end = F.max(F.struct("local_ts", "lat", "lon"))
     g = p.groupBy("ID", "tripkey").agg(
         F.count(F.lit(1)).cast("double").alias("f_points"),
-        (F.timestamp_diff("SECOND", F.min("local_ts"), F.max("local_ts")) / 60.0).alias("f_minutes"),
+        (seconds_between(F.min("local_ts"), F.max("local_ts")) / 60.0).alias("f_minutes"),
         F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("f_km"),
         F.percentile_approx(seg_kmh, [0.5, 0.9], 1000).alias("_seg_q"),
         F.max(seg_kmh).alias("f_seg_kmh_max"),

@@ -49,6 +49,11 @@ def with_predecessor(
     the per-bucket summary (one row per non-empty bucket) is ordered in a
     single window.  Rows equal in every order column must carry equal
     ``carry_cols`` values for the result to be deterministic.
+
+    The input is shuffled once, on ``(keys, bucket)``: one window gives each
+    row its in-bucket predecessor and marks the bucket's first and last rows;
+    the last rows (one per bucket) are ordered per key to find each bucket's
+    carry-in, which joins back on the same partitioning.
     """
     keys = list(keys)
     order = [ts_col, *tie_cols]
@@ -57,18 +62,17 @@ def with_predecessor(
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     local = bucketed.withColumns(
         {
-            "_tc_first": F.row_number().over(in_bucket) == 1,
+            "_tc_first": F.lag(F.lit(1)).over(in_bucket).isNull(),
+            "_tc_last": F.lead(F.lit(1)).over(in_bucket).isNull(),
             **{f"_tc_lag_{c}": F.lag(c).over(in_bucket) for c in carry_cols},
         }
     )
 
     # Last row of every non-empty bucket, then the previous bucket's last row.
-    last = bucketed.groupBy(*keys, _BUCKET).agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in carry_cols]))
-        .alias("_tc_last")
-    )
+    last = local.filter(F.col("_tc_last")).select(
+        *keys, _BUCKET, F.struct(*[F.col(c).alias(f"_v_{c}") for c in carry_cols]).alias("_tc_row"))
     across = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-    carry = last.select(*keys, _BUCKET, F.lag("_tc_last").over(across).alias("_tc_carry"))
+    carry = last.select(*keys, _BUCKET, F.lag("_tc_row").over(across).alias("_tc_carry"))
 
     joined = local.join(carry, [*keys, _BUCKET], "left")
     out = joined.withColumns(
@@ -79,7 +83,7 @@ def with_predecessor(
             for c in carry_cols
         }
     )
-    return out.drop(_BUCKET, "_tc_first", "_tc_carry", *[f"_tc_lag_{c}" for c in carry_cols])
+    return out.drop(_BUCKET, "_tc_first", "_tc_last", "_tc_carry", *[f"_tc_lag_{c}" for c in carry_cols])
 
 
 def with_last_marker(

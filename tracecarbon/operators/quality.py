@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecarbon.functions.geo import haversine_km
-from tracecarbon.functions.parsing import ntz_micros, ntz_seconds, point_decimal, strict_int, trim_ws
+from tracecarbon.functions.parsing import (
+    ntz_micros,
+    ntz_seconds,
+    point_decimal,
+    seconds_between,
+    strict_int,
+    trim_ws,
+)
 from tracecarbon.operators.cleaning import PLACEHOLDER_MARKERS, is_declared_trip
 from tracecarbon.operators.matching import matches_per_time
 from tracecarbon.operators.ordered import time_bucket
@@ -144,7 +151,7 @@ def overlapping_trips(intervals: DataFrame, bucket_seconds: int = 3600) -> DataF
         F.col("ID_a").alias("ID"), "KEY_a", "KEY_b",
         F.col("start_ts_a").alias("start_a"), F.col("end_ts_a").alias("end_a"),
         F.col("start_ts_b").alias("start_b"), F.col("end_ts_b").alias("end_b"),
-        F.timestamp_diff("SECOND", later_start, F.least("end_ts_a", "end_ts_b")).alias("overlap_seconds"),
+        seconds_between(later_start, F.least("end_ts_a", "end_ts_b")).alias("overlap_seconds"),
     )
 
 
@@ -212,7 +219,7 @@ def trace_coverage(valid_points: DataFrame) -> DataFrame:
         F.max("local_ts").alias("last_ts"),
         F.countDistinct(F.to_date("local_ts")).alias("n_days"),
     )
-    span = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts")) / 3600.0
+    span = seconds_between(F.col("first_ts"), F.col("last_ts")) / 3600.0
     return g.select("*", span.alias("span_hours")).withColumn(
         "points_per_hour", F.try_divide(F.col("n_points"), F.col("span_hours")))
 
@@ -283,7 +290,7 @@ def gps_sampling_gaps(valid_points: DataFrame, threshold_minutes: float = 30.0,
     times = valid_points.select("ID", "local_ts").distinct()
     with_prev = with_predecessor(times, keys=["ID"], ts_col="local_ts", tie_cols=[],
                                  carry_cols=["local_ts"], bucket_seconds=bucket_seconds)
-    gap = F.timestamp_diff("SECOND", F.col("prev_local_ts"), F.col("local_ts")) / 60.0
+    gap = seconds_between(F.col("prev_local_ts"), F.col("local_ts")) / 60.0
     return with_prev.select(
         "ID", F.col("prev_local_ts").alias("gap_start"), F.col("local_ts").alias("gap_end"),
         gap.alias("gap_minutes"),
@@ -348,8 +355,8 @@ def declared_vs_observed_duration(intervals: DataFrame, matched: DataFrame) -> D
     j = obs.join(dec, (obs["ID"] == dec["_d_id"]) & (obs["tripkey"] == dec["_d_key"]), "left")
     return j.select(
         "ID", "tripkey", "declared_start", "declared_end", "first_point_ts", "last_point_ts", "n_points",
-        (F.timestamp_diff("SECOND", "declared_start", "declared_end") / 60.0).alias("declared_minutes"),
-        (F.timestamp_diff("SECOND", "first_point_ts", "last_point_ts") / 60.0).alias("observed_minutes"),
+        (seconds_between("declared_start", "declared_end") / 60.0).alias("declared_minutes"),
+        (seconds_between("first_point_ts", "last_point_ts") / 60.0).alias("observed_minutes"),
     )
 
 
@@ -362,7 +369,7 @@ def trip_speed_profile(predecessors_with_speed: DataFrame) -> DataFrame:
     speed = F.col("speed")
     g = predecessors_with_speed.groupBy("ID", "tripkey").agg(
         F.count(F.lit(1)).alias("n_points"),
-        F.timestamp_diff("SECOND", F.min("local_ts"), F.max("local_ts")).alias("elapsed_s"),
+        seconds_between(F.min("local_ts"), F.max("local_ts")).alias("elapsed_s"),
         F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
         F.max(F.when(~F.isnan(speed), speed)).alias("max_device_speed"),
     )
@@ -375,7 +382,7 @@ def trip_speed_profile(predecessors_with_speed: DataFrame) -> DataFrame:
 
 def implausible_speed_segments(predecessors_with_time: DataFrame, limit_kmh: float = 300.0) -> DataFrame:
     """Moving segments faster than ``limit_kmh`` or with no elapsed time."""
-    secs = F.timestamp_diff("SECOND", F.col("prev_local_ts"), F.col("local_ts"))
+    secs = seconds_between(F.col("prev_local_ts"), F.col("local_ts"))
     kmh = F.try_divide(F.col("distance_km"), secs / 3600.0)
     p = predecessors_with_time.filter(F.col("distance_km") > 0).select(
         "ID", "tripkey", "Main_Mode_std", F.col("prev_local_ts").alias("prev_ts"), "local_ts", "distance_km",

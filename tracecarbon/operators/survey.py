@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracecarbon.functions.parsing import seconds_between
 from tracecarbon.operators.trips import LEG_COLUMNS
 
 
@@ -41,7 +42,7 @@ def weighted_trip_mode_share(trips_std: DataFrame) -> DataFrame:
 
 def trip_start_hour_by_mode(intervals: DataFrame) -> DataFrame:
     """Declared starts per hour of day and category, with mean declared length."""
-    minutes = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 60.0
+    minutes = seconds_between(F.col("start_ts"), F.col("end_ts")) / 60.0
     return intervals.groupBy(F.hour("start_ts").alias("hour"), "Main_Mode_std").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.countDistinct("ID").alias("n_persons"),
@@ -75,7 +76,7 @@ def daily_trip_sequence(intervals: DataFrame) -> DataFrame:
     with_day = intervals.withColumn("day", day)
     w = Window.partitionBy("ID", "day").orderBy("start_ts", "end_ts", "KEY")
     whole = Window.partitionBy("ID", "day")
-    gap = F.timestamp_diff("SECOND", F.lag("end_ts").over(w), F.col("start_ts")) / 60.0
+    gap = seconds_between(F.lag("end_ts").over(w), F.col("start_ts")) / 60.0
     return with_day.select(
         "ID", "day", "KEY", "start_ts", "end_ts",
         F.row_number().over(w).cast("int").alias("seq"),

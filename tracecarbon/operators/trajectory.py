@@ -50,7 +50,7 @@ def filter_moving_segments(segments: DataFrame) -> DataFrame:
 
 
 def pooled_unmatched_segments(matched: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """The chain the original scripts build from unmatched points.
+    """The legacy chain of unmatched points across persons.
 
     All rows without a trip, of all persons together, ordered by
     ``local_ts, lat, lon, ID``; each row is linked to the preceding row,

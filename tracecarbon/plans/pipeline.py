@@ -19,9 +19,9 @@ from tracecarbon.sources.tables import SurveyInputs
 class Pipeline:
     """Lazy tables of the emissions job over one set of raw inputs.
 
-    ``unmatched`` chooses what happens to points outside every trip:
-    ``'drop'`` (default) ignores them; ``'pool'`` chains them across persons
-    the way the original scripts did and adds that distance to each person.
+    Points outside every trip are dropped by :attr:`individuals_with_co2`;
+    :attr:`individuals_with_co2_pooled` chains them across persons (the
+    legacy convention) and adds that distance to each person.
     """
 
     def __init__(

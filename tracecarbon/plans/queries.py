@@ -142,7 +142,7 @@ def individuals_with_co2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def individuals_with_co2_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    """The final table with unmatched points chained as the original scripts did."""
+    """The final table with unmatched points chained across persons (legacy convention)."""
     return _pipeline(spark, folder).individuals_with_co2_pooled
 
 
