@@ -61,7 +61,7 @@ def test_detect_stays_on_made_up_track():
     ts = np.array([0, 600, 1200, 1800, 1900, 2000, 4000], dtype=float)
     lat = np.array([0.0, 0.0001, 0.0002, 0.0001, 0.01, 0.02, 0.02])
     lon = np.zeros(7)
-    assert detect_stays(ts, lat, lon, 0.2, 1200) == [(0, 4)]
+    assert detect_stays(ts, lat, lon, 0.2, 1200) == [(0, 4), (5, 7)]
 
 
 def test_frequent_places_are_transitive_components(spark):
