@@ -102,3 +102,23 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
         "IsNotNull(LATITUDE)" in text
     read_schema = text.split("ReadSchema:")[1].split("\n")[0]
     assert "received_at" not in read_schema and "VALID" not in read_schema
+
+
+def test_job_from_csv_exports(spark, scratch):
+    from tracecarbon.sources import inputs_from_csv
+
+    os.makedirs(f"{scratch}/gps")
+    with open(f"{scratch}/people.csv", "w") as fh:
+        fh.write("ID,GPS_RECORD,AGE,SEX,NB_CAR,NBPERS_HOUSE,WEIGHT_INDIV,DRIVING_LICENCE,NAVIGO_SUB\n"
+                 "10_1,True,30,Female,1,2,100.5,Yes,No\n10_2,False,40,Male,0,1,80,No,Yes\n")
+    with open(f"{scratch}/trips.csv", "w") as fh:
+        fh.write("ID,KEY,ID_Trip_Days,Main_Mode,Mode_1,Mode_2,Mode_3,Mode_4,Mode_5,Date_O,Time_O,Date_D,Time_D,"
+                 "Duration,Weight_Day\n"
+                 "10_1,K1,1,PRIV_CAR_DRIVER,PRIV_CAR_DRIVER,,,,,2024-01-01,08:00:00,2024-01-01,08:10:00,10,1.5\n")
+    write_trace_csvs(f"{scratch}/gps", {"10_1.csv": ["2024-01-01 08:00:00,0,0,1,SPS", "2024-01-01 08:05:00,0,0.01,1,SPS"]},
+                     "LOCAL_DATETIME,LATITUDE,LONGITUDE,SPEED,VALID")
+    inputs = inputs_from_csv(spark, f"{scratch}/people.csv", f"{scratch}/trips.csv", f"{scratch}/gps/*.csv")
+    rows = run_emissions_job(spark, inputs, f"{scratch}/out").collect()
+    assert [r["ID"] for r in rows] == ["10_1"]
+    assert rows[0]["total_co2_g_week"] == pytest.approx(1.111949266 * 194, rel=1e-6)
+    assert len(glob.glob(f"{scratch}/out/export/individuals_with_co2_csv/*.csv")) == 1

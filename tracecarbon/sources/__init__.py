@@ -13,12 +13,13 @@ from tracecarbon.sources.files import (
     verify_write,
     write_parquet,
 )
-from tracecarbon.sources.tables import SurveyInputs
+from tracecarbon.sources.tables import SurveyInputs, inputs_from_csv
 
 __all__ = [
     "TRACE_COLUMNS",
     "SurveyInputs",
     "export_single_csv",
+    "inputs_from_csv",
     "export_single_parquet",
     "read_csv",
     "read_parquet",

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracecarbon.sources.files import TRACE_COLUMNS, read_parquet, require_columns
+from tracecarbon.sources.files import (
+    TRACE_COLUMNS,
+    read_parquet,
+    read_survey_csv,
+    read_traces_csv,
+    require_columns,
+)
 
 PERSON_REQUIRED = ("ID", "GPS_RECORD", "AGE", "NB_CAR", "NBPERS_HOUSE", "WEIGHT_INDIV",
                    "DRIVING_LICENCE", "NAVIGO_SUB")
@@ -40,6 +46,21 @@ class SurveyInputs:
         )
 
 
+def inputs_from_csv(
+    spark: SparkSession, persons_csv: str, trips_csv: str, traces_glob: str
+) -> SurveyInputs:
+    """Raw inputs from the survey's CSV exports and one trace CSV per person.
+
+    Survey columns are read as text by header name; every trace file must
+    carry the expected header, and its path becomes ``source_file``.
+    """
+    return SurveyInputs(
+        people=read_survey_csv(spark, persons_csv, PERSON_REQUIRED),
+        trips=read_survey_csv(spark, trips_csv, TRIP_REQUIRED),
+        points=read_traces_csv(spark, traces_glob),
+    )
+
+
 def people_table(spark: SparkSession, folder: str) -> DataFrame:
     """Raw survey persons of ``folder`` (Parquet table ``survey_individuals``)."""
     df = read_parquet(spark, f"{folder.rstrip('/')}/survey_individuals.parquet")
