@@ -53,11 +53,17 @@ def with_predecessor(
     The input is shuffled once, on ``(keys, bucket)``: one window gives each
     row its in-bucket predecessor and marks the bucket's first and last rows;
     the last rows (one per bucket) are ordered per key to find each bucket's
-    carry-in, which joins back on the same partitioning.
+    carry-in, which joins back on the same partitioning.  Rows with a NULL
+    key or time are excluded; stating that up front keeps both branches of
+    the plan identical, so the shuffle is computed once and reused.
     """
     keys = list(keys)
     order = [ts_col, *tie_cols]
-    bucketed = df.withColumn(_BUCKET, time_bucket(ts_col, bucket_seconds))
+    present = F.col(ts_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    bucketed = df.filter(present).withColumn(_BUCKET, time_bucket(ts_col, bucket_seconds)).filter(
+        F.col(_BUCKET).isNotNull())
 
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     local = bucketed.withColumns(
