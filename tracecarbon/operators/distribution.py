@@ -47,12 +47,14 @@ def value_cdf(df: DataFrame, value_col: str, partitions: int | None = None) -> D
     return joined.select(value_col, "c", (F.col("_offset") + F.col("_within")).alias("below"), "n_total")
 
 
-def equal_count_groups(df: DataFrame, value_col: str, groups: int = 10) -> DataFrame:
+def equal_count_groups(df: DataFrame, value_col: str, groups: int = 10, label: str | None = None) -> DataFrame:
     """Split the sorted values into ``groups`` consecutive equal-count groups.
 
     The first ``N mod groups`` groups hold one value more.  Returns one row
-    per non-empty group: ``decile``, ``n_persons``, min, max and sum.
+    per non-empty group: ``decile``, ``n_persons`` and ``min_<label>``,
+    ``max_<label>``, ``sum_<label>`` (``label`` defaults to ``value_col``).
     """
+    label = label or value_col
     cdf = value_cdf(df, value_col)
     n = F.col("n_total")
     q = F.floor(n / groups)
@@ -74,9 +76,9 @@ def equal_count_groups(df: DataFrame, value_col: str, groups: int = 10) -> DataF
     parts = per_group.withColumn("_k", overlap).filter(F.col("_k") > 0)
     return parts.groupBy("decile").agg(
         F.sum("_k").cast("long").alias("n_persons"),
-        F.min(value_col).alias(f"min_{value_col}"),
-        F.max(value_col).alias(f"max_{value_col}"),
-        F.sum(F.col(value_col) * F.col("_k")).alias(f"sum_{value_col}"),
+        F.min(value_col).alias(f"min_{label}"),
+        F.max(value_col).alias(f"max_{label}"),
+        F.sum(F.col(value_col) * F.col("_k")).alias(f"sum_{label}"),
     )
 
 

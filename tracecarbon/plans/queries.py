@@ -373,7 +373,8 @@ def weighted_population_emissions(spark: SparkSession, folder: str) -> DataFrame
 
 def emission_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Ten equal-count groups of persons by weekly CO2."""
-    return distribution.equal_count_groups(_pipeline(spark, folder).individuals_with_co2, "co2_kg_per_week")
+    return distribution.equal_count_groups(_pipeline(spark, folder).individuals_with_co2, "co2_kg_per_week",
+                                           label="co2_kg_week")
 
 
 def emission_inequality(spark: SparkSession, folder: str) -> DataFrame:

@@ -326,8 +326,8 @@ FROM iwc WHERE WEIGHT_INDIV > 0"""
 
 EMISSION_DECILES = """
 , d AS (SELECT co2_kg_per_week, ntile(10) OVER (ORDER BY co2_kg_per_week) AS decile FROM iwc)
-SELECT CAST(decile AS INTEGER) AS decile, count(*) AS n_persons, min(co2_kg_per_week) AS min_co2_kg_per_week,
-       max(co2_kg_per_week) AS max_co2_kg_per_week, sum(co2_kg_per_week) AS sum_co2_kg_per_week
+SELECT CAST(decile AS INTEGER) AS decile, count(*) AS n_persons, min(co2_kg_per_week) AS min_co2_kg_week,
+       max(co2_kg_per_week) AS max_co2_kg_week, sum(co2_kg_per_week) AS sum_co2_kg_week
 FROM d GROUP BY decile"""
 
 EMISSION_INEQUALITY = """
