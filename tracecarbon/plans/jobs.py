@@ -1,7 +1,8 @@
 """The emissions job with its written stage datasets.
 
-Each stage writes its result as a Parquet dataset, reads it back, checks the
-row count and hands the read-back to the next stage.  Downstream work then
+Each stage writes its result as a Parquet dataset and hands the dataset to
+the next stage; the cleaning stage also reads its outputs back and checks
+their row counts against the counts observed while writing.  Downstream work then
 starts from compact columnar files instead of re-running the upstream plan,
 and a run can restart from the datasets an earlier run left behind
 (``resume=True`` reuses every stage folder holding a ``_SUCCESS`` marker).
@@ -21,6 +22,7 @@ from tracecarbon.sources.files import (
     export_single_parquet,
     read_parquet,
     write_and_verify,
+    write_parquet,
 )
 from tracecarbon.sources.tables import SurveyInputs
 
@@ -71,10 +73,13 @@ def dataset_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _stage(spark: SparkSession, df_builder, path: str, resume: bool) -> DataFrame:
+def _stage(spark: SparkSession, df_builder, path: str, resume: bool, verify: bool = True) -> DataFrame:
     if resume and dataset_complete(spark, path):
         return read_parquet(spark, path)
-    return write_and_verify(spark, df_builder(), path)
+    if verify:
+        return write_and_verify(spark, df_builder(), path)
+    write_parquet(df_builder(), path)
+    return read_parquet(spark, path)
 
 
 def run_survey_stage(
@@ -92,7 +97,7 @@ def run_modes_stage(
     spark: SparkSession, trips_clean: DataFrame, paths: JobPaths, resume: bool = False
 ) -> DataFrame:
     """Stage two: standardized mode categories, written."""
-    return _stage(spark, lambda: trips.standardize_modes(trips_clean), paths.trips_std, resume)
+    return _stage(spark, lambda: trips.standardize_modes(trips_clean), paths.trips_std, resume, verify=False)
 
 
 def run_complexity_stage(
@@ -100,7 +105,7 @@ def run_complexity_stage(
 ) -> DataFrame:
     """Stage three: single- or multi-mode label, written."""
     return _stage(spark, lambda: trips.classify_trip_complexity(trips_std),
-                  paths.trips_complexity, resume)
+                  paths.trips_complexity, resume, verify=False)
 
 
 def run_matching_stage(
@@ -118,7 +123,7 @@ def run_matching_stage(
         return matching.gps_with_trip(valid, trips.trip_intervals(trips_complexity),
                                       bucket_seconds=bucket_seconds)
 
-    return _stage(spark, build, paths.gps_with_trip, resume)
+    return _stage(spark, build, paths.gps_with_trip, resume, verify=False)
 
 
 def run_to_matched(
