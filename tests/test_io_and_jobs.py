@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tracecarbon.operators.points import trace_points
 from tracecarbon.plans import queries
-from tracecarbon.plans.jobs import JobPaths, dataset_complete, run_emissions_job
+from tracecarbon.plans.jobs import JobPaths, dataset_complete, latest_run, run_emissions_job
 from tracecarbon.sources import files
 from tracecarbon.sources.tables import SurveyInputs
 
@@ -70,18 +70,25 @@ def test_write_verify_and_single_file_exports(spark, scratch):
     assert ids == sorted(ids)
 
 
-def test_job_writes_stages_and_restarts(spark, scratch, sf0001):
+def test_job_writes_versioned_stages_and_restarts(spark, scratch, sf0001):
     inputs = SurveyInputs.from_folder(spark, sf0001)
-    first = sorted(map(tuple, run_emissions_job(spark, inputs, scratch).collect()))
-    paths = JobPaths(scratch)
+    first = sorted(map(tuple, run_emissions_job(spark, inputs, scratch, run_id="run-a").collect()))
+    paths = JobPaths(scratch, "run-a")
     for stage in ("individuals_clean", "trips_clean", "trips_std", "trips_complexity", "gps_with_trip"):
         assert dataset_complete(spark, paths.stage(stage))
     assert spark.read.parquet(paths.gps_with_trip).columns == [
         "ID", "tripkey", "local_ts", "lat", "lon", "speed", "valid", "trip_complexity", "Main_Mode_std"]
-    again = sorted(map(tuple, run_emissions_job(spark, inputs, scratch, resume=True).collect()))
-    assert again == first
-    rerun = sorted(map(tuple, run_emissions_job(spark, inputs, scratch).collect()))
+    resumed = run_emissions_job(spark, inputs, scratch, resume_from="run-a", run_id="run-b")
+    assert sorted(map(tuple, resumed.collect())) == first
+    # Stages found in run-a are read, not written again.
+    assert not dataset_complete(spark, JobPaths(scratch, "run-b").gps_with_trip)
+    rerun = sorted(map(tuple, run_emissions_job(spark, inputs, scratch, run_id="run-c").collect()))
     assert rerun == first
+    assert latest_run(spark, scratch).run_id == "run-c"
+    # Earlier runs are superseded, never deleted.
+    assert dataset_complete(spark, paths.export_parquet)
+    with pytest.raises(Exception):
+        run_emissions_job(spark, inputs, scratch, run_id="run-a")
 
 
 def plan_text(df) -> str:
@@ -121,4 +128,4 @@ def test_job_from_csv_exports(spark, scratch):
     rows = run_emissions_job(spark, inputs, f"{scratch}/out").collect()
     assert [r["ID"] for r in rows] == ["10_1"]
     assert rows[0]["total_co2_g_week"] == pytest.approx(1.111949266 * 194, rel=1e-6)
-    assert len(glob.glob(f"{scratch}/out/export/individuals_with_co2_csv/*.csv")) == 1
+    assert len(glob.glob(f"{scratch}/out/*/export/individuals_with_co2_csv/*.csv")) == 1

@@ -2,15 +2,23 @@
 
 Each stage writes its result as a Parquet dataset and hands the dataset to
 the next stage; the cleaning stage also reads its outputs back and checks
-their row counts against the counts observed while writing.  Downstream work then
-starts from compact columnar files instead of re-running the upstream plan,
-and a run can restart from the datasets an earlier run left behind
-(``resume=True`` reuses every stage folder holding a ``_SUCCESS`` marker).
-Writes replace the dataset at their path, so a re-run yields the same files.
+their row counts against the counts observed while writing.  Downstream work
+then starts from compact columnar files instead of re-running the upstream
+plan.
+
+Outputs are versioned by run: a run writes every dataset into its own folder
+``<out_dir>/<run id>/``, never into an existing one, so a new run supersedes
+the outputs of earlier runs without deleting anything, and a run repeated
+after a stop produces the same files again.  A run can restart from the
+datasets an earlier run left behind: with ``resume_from=<run id>`` every
+stage whose dataset in that run committed (``_SUCCESS``) is read instead of
+recomputed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +35,24 @@ from tracecarbon.sources.files import (
 from tracecarbon.sources.tables import SurveyInputs
 
 
+def new_run_id() -> str:
+    """A sortable, unique run id such as ``run-20251201T080000-1a2b3c``."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
 @dataclass(frozen=True)
 class JobPaths:
-    """Where each stage of one job run is written."""
+    """Where each stage of one job run is written: ``<root>/<run_id>/<stage>``."""
 
     root: str
+    run_id: str
+
+    @property
+    def run_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/{self.run_id}"
 
     def stage(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self.run_dir}/{name}"
 
     @property
     def individuals_clean(self) -> str:
@@ -73,39 +91,44 @@ def dataset_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _stage(spark: SparkSession, df_builder, path: str, resume: bool, verify: bool = True) -> DataFrame:
-    if resume and dataset_complete(spark, path):
-        return read_parquet(spark, path)
+def _stage(spark: SparkSession, df_builder, path: str, earlier: str | None, verify: bool = True) -> DataFrame:
+    if earlier is not None and dataset_complete(spark, earlier):
+        return read_parquet(spark, earlier)
     if verify:
         return write_and_verify(spark, df_builder(), path)
     write_parquet(df_builder(), path)
     return read_parquet(spark, path)
 
 
+def _earlier(resume_from: JobPaths | None, name: str) -> str | None:
+    return resume_from.stage(name) if resume_from is not None else None
+
+
 def run_survey_stage(
-    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume: bool = False
+    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume_from: JobPaths | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Stage one: cleaned persons and cleaned trips, written and verified."""
     people = _stage(spark, lambda: cleaning.clean_individuals(inputs.people),
-                    paths.individuals_clean, resume)
+                    paths.individuals_clean, _earlier(resume_from, "individuals_clean"))
     trips_df = _stage(spark, lambda: cleaning.clean_trips(inputs.trips, people),
-                      paths.trips_clean, resume)
+                      paths.trips_clean, _earlier(resume_from, "trips_clean"))
     return people, trips_df
 
 
 def run_modes_stage(
-    spark: SparkSession, trips_clean: DataFrame, paths: JobPaths, resume: bool = False
+    spark: SparkSession, trips_clean: DataFrame, paths: JobPaths, resume_from: JobPaths | None = None
 ) -> DataFrame:
     """Stage two: standardized mode categories, written."""
-    return _stage(spark, lambda: trips.standardize_modes(trips_clean), paths.trips_std, resume, verify=False)
+    return _stage(spark, lambda: trips.standardize_modes(trips_clean), paths.trips_std,
+                  _earlier(resume_from, "trips_std"), verify=False)
 
 
 def run_complexity_stage(
-    spark: SparkSession, trips_std: DataFrame, paths: JobPaths, resume: bool = False
+    spark: SparkSession, trips_std: DataFrame, paths: JobPaths, resume_from: JobPaths | None = None
 ) -> DataFrame:
     """Stage three: single- or multi-mode label, written."""
     return _stage(spark, lambda: trips.classify_trip_complexity(trips_std),
-                  paths.trips_complexity, resume, verify=False)
+                  paths.trips_complexity, _earlier(resume_from, "trips_complexity"), verify=False)
 
 
 def run_matching_stage(
@@ -113,7 +136,7 @@ def run_matching_stage(
     raw_points: DataFrame,
     trips_complexity: DataFrame,
     paths: JobPaths,
-    resume: bool = False,
+    resume_from: JobPaths | None = None,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Stage four: valid points matched to trip intervals, nine columns, written."""
@@ -123,17 +146,17 @@ def run_matching_stage(
         return matching.gps_with_trip(valid, trips.trip_intervals(trips_complexity),
                                       bucket_seconds=bucket_seconds)
 
-    return _stage(spark, build, paths.gps_with_trip, resume, verify=False)
+    return _stage(spark, build, paths.gps_with_trip, _earlier(resume_from, "gps_with_trip"), verify=False)
 
 
 def run_to_matched(
-    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume: bool = False
+    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume_from: JobPaths | None = None
 ) -> dict[str, DataFrame]:
     """Stages one to four; returns each written dataset, read back."""
-    people, trips_clean = run_survey_stage(spark, inputs, paths, resume)
-    trips_std = run_modes_stage(spark, trips_clean, paths, resume)
-    trips_cx = run_complexity_stage(spark, trips_std, paths, resume)
-    matched = run_matching_stage(spark, inputs.points, trips_cx, paths, resume)
+    people, trips_clean = run_survey_stage(spark, inputs, paths, resume_from)
+    trips_std = run_modes_stage(spark, trips_clean, paths, resume_from)
+    trips_cx = run_complexity_stage(spark, trips_std, paths, resume_from)
+    matched = run_matching_stage(spark, inputs.points, trips_cx, paths, resume_from)
     return {
         "individuals_clean": people,
         "trips_clean": trips_clean,
@@ -148,19 +171,38 @@ def run_emissions_job(
     inputs: SurveyInputs,
     out_dir: str,
     unmatched: str = "drop",
-    resume: bool = False,
+    resume_from: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Raw survey and traces to weekly distance and CO2 per retained person.
 
     Writes the cleaned persons, cleaned trips, standardized trips, labelled
-    trips and matched points under ``out_dir``, then exports the final table
-    sorted by ID as one Parquet file and as one CSV file with a header.
-    Returns the exported table read back, ordered by ID.
+    trips and matched points into a new run folder under ``out_dir``, then
+    exports the final table sorted by ID as one Parquet file and as one CSV
+    file with a header.  ``resume_from`` names an earlier run whose committed
+    stage datasets are reused.  Returns the exported table read back, ordered
+    by ID; :func:`latest_run` finds the newest run folder.
     """
-    paths = JobPaths(out_dir)
-    stages = run_to_matched(spark, inputs, paths, resume)
+    paths = JobPaths(out_dir, run_id or new_run_id())
+    earlier = JobPaths(out_dir, resume_from) if resume_from else None
+    stages = run_to_matched(spark, inputs, paths, earlier)
     result = emissions_from_matched(stages["gps_with_trip"], stages["individuals_clean"], unmatched)
     export_single_parquet(result, paths.export_parquet, ["ID"])
     exported = read_parquet(spark, paths.export_parquet)
     export_single_csv(exported, paths.export_csv, ["ID"])
     return exported.orderBy("ID")
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> JobPaths | None:
+    """The newest run under ``out_dir`` whose export committed, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    for run in reversed(runs):
+        candidate = JobPaths(out_dir, run)
+        if dataset_complete(spark, candidate.export_parquet):
+            return candidate
+    return None

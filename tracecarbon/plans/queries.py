@@ -28,6 +28,7 @@ from tracecarbon.operators import trips as trips_ops
 
 from tracecarbon.plans.jobs import (
     JobPaths,
+    new_run_id,
     run_complexity_stage,
     run_emissions_job,
     run_modes_stage,
@@ -44,7 +45,7 @@ def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
 
 
 def _paths(spark: SparkSession, job: str) -> JobPaths:
-    return JobPaths(new_run_dir(spark, job))
+    return JobPaths(new_run_dir(spark, job), new_run_id())
 
 
 # Stage one ---------------------------------------------------------------
@@ -191,7 +192,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = SurveyInputs.from_folder(spark, folder)
     paths = _paths(spark, "stage-counts")
-    final = run_emissions_job(spark, inputs, paths.root)
+    final = run_emissions_job(spark, inputs, paths.root, run_id=paths.run_id)
     written = {k: read_parquet(spark, getattr(paths, k)) for k in
                ("individuals_clean", "trips_clean", "trips_std", "trips_complexity", "gps_with_trip")}
     intervals = trips_ops.trip_intervals(written["trips_complexity"])

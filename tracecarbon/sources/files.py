@@ -97,15 +97,17 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*([path] if isinstance(path, str) else list(path)))
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Overwrite ``path`` with ``df`` as a Snappy Parquet dataset.
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> int:
+    """Write ``df`` to ``path`` as a Snappy Parquet dataset.
 
-    Returns the number of rows written, counted with an observation during the
-    write itself rather than by a second pass over the data.
+    By default the path must not exist yet (datasets are written into fresh
+    folders, never over earlier ones).  Returns the number of rows written,
+    counted with an observation during the write itself rather than by a
+    second pass over the data.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").option("compression", "snappy")
+    writer = observed.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -142,7 +144,7 @@ def export_single_parquet(df: DataFrame, path: str, order_by: Sequence[str]) ->
     Meant for person-level results; large tables should use
     :func:`write_parquet`.
     """
-    _single_sorted(df, order_by).write.mode("overwrite").option("compression", "snappy").parquet(path)
+    _single_sorted(df, order_by).write.mode("errorifexists").option("compression", "snappy").parquet(path)
 
 
 def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -152,7 +154,7 @@ def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None
     """
     (
         _single_sorted(df, order_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
