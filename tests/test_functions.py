@@ -1,4 +1,5 @@
-"""Column functions on small rows built here, odd values included."""
+"""Column functions on small rows built here, odd values included (all made up
+for the test, including the malformed times and numbers)."""
 
 from __future__ import annotations
 

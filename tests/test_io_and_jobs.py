@@ -22,6 +22,7 @@ def write_trace_csvs(folder: str, files_rows: dict[str, list[str]], header: str)
 
 
 def test_trace_csvs_round_trip(spark, scratch):
+    # Trace files made up for the test, one with a malformed time.
     header = "LOCAL_DATETIME,LATITUDE,LONGITUDE,SPEED,VALID"
     write_trace_csvs(scratch, {
         "10_1.csv": ["2025-09-01 08:00:00,48.1,2.1,3.5,SPS", "2025-09-01 08:00:05,48.2,2.2,,DGPS"],
@@ -114,6 +115,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_job_from_csv_exports(spark, scratch):
     from tracecarbon.sources import inputs_from_csv
 
+    # Survey and trace files made up for the test.
     os.makedirs(f"{scratch}/gps")
     with open(f"{scratch}/people.csv", "w") as fh:
         fh.write("ID,GPS_RECORD,AGE,SEX,NB_CAR,NBPERS_HOUSE,WEIGHT_INDIV,DRIVING_LICENCE,NAVIGO_SUB\n"

@@ -16,6 +16,7 @@ BASE = dt.datetime(2025, 9, 1)
 
 
 def random_points(spark, n=3000, seed=3, people=("a", "b", "hot")):
+    # Made-up points; one person holds a large share, as in real traces.
     rnd = random.Random(seed)
     rows = []
     for _ in range(n):

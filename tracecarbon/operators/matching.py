@@ -28,8 +28,9 @@ MATCHED_COLUMNS: tuple[str, ...] = (
 )
 
 # Upper bound on exploded trip-bucket rows that may be broadcast to every
-# executor (about 100 bytes each); larger trip tables are shuffle-joined.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# executor (about 100 bytes each, so about 100 MB); larger trip tables are
+# shuffle-joined on (ID, bucket).
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def trip_buckets(intervals: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -27,8 +27,8 @@ from tracecarbon.functions.parsing import ntz_seconds
 _BUCKET = "_tc_bucket"
 
 
-def time_bucket(ts_col: str, bucket_seconds: int) -> Column:
-    """Integer bucket index of a TIMESTAMP_NTZ column."""
+def time_bucket(ts_col: Column | str, bucket_seconds: int) -> Column:
+    """Integer bucket index of a TIMESTAMP_NTZ column (zone-free)."""
     return F.floor(ntz_seconds(ts_col) / F.lit(int(bucket_seconds))).cast("long")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tracecarbon.functions.geo import haversine_km
 from tracecarbon.functions.parsing import (
     ntz_micros,
-    ntz_seconds,
     point_decimal,
     seconds_between,
     strict_int,
@@ -146,7 +145,7 @@ def overlapping_trips(intervals: DataFrame, bucket_seconds: int = 3600) -> DataF
         & (F.col("start_ts_a") <= F.col("end_ts_b")) & (F.col("start_ts_b") <= F.col("end_ts_a")),
     )
     later_start = F.greatest("start_ts_a", "start_ts_b")
-    kept = pairs.filter(F.col("_b_a") == time_bucket_col(later_start, bucket_seconds))
+    kept = pairs.filter(F.col("_b_a") == time_bucket(later_start, bucket_seconds))
     return kept.select(
         F.col("ID_a").alias("ID"), "KEY_a", "KEY_b",
         F.col("start_ts_a").alias("start_a"), F.col("end_ts_a").alias("end_a"),
@@ -155,11 +154,6 @@ def overlapping_trips(intervals: DataFrame, bucket_seconds: int = 3600) -> DataF
     )
 
 
-def time_bucket_col(c: Column, bucket_seconds: int) -> Column:
-    """Bucket index of a TIMESTAMP_NTZ column expression."""
-    return F.floor(ntz_seconds(c) / F.lit(int(bucket_seconds))).cast("long")
-
-
 def main_mode_consistency(trips_clean: DataFrame, legs: Sequence[str] = ("Mode_1", "Mode_2", "Mode_3", "Mode_4", "Mode_5")) -> DataFrame:
     """Per raw main mode: trips, trips without legs, trips whose main mode is one of its legs."""
     no_legs = F.lit(True)

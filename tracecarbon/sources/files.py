@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracecarbon.functions.parsing import id_from_path
-
 # Columns of one raw trace file, in file order.
 TRACE_COLUMNS: tuple[str, ...] = (
     "LOCAL_DATETIME",
@@ -183,8 +181,3 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, never-used folder for one job run under the shared folder."""
     return f"{shared_work_dir(spark)}/tracecarbon/{job_name}-{uuid.uuid4().hex[:12]}"
-
-
-def trace_id_column(path_col: str = "source_file"):
-    """Person ID from the trace file path column (see :func:`id_from_path`)."""
-    return id_from_path(path_col)
