@@ -92,3 +92,11 @@ def test_ntz_arithmetic_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert secs == 7200
     assert epoch == 1743298200
+
+
+def test_preview_is_ordered_and_limited(spark):
+    from tracecarbon.operators.reports import preview
+
+    df = spark.createDataFrame([(i % 7, f"r{i}") for i in range(50)], "k int, v string")
+    rows = preview(df, ["v", "k"], 5, [F.col("k").desc(), "v"]).collect()
+    assert [tuple(r) for r in rows] == [("r13", 6), ("r20", 6), ("r27", 6), ("r34", 6), ("r41", 6)]

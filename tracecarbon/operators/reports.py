@@ -93,6 +93,11 @@ def top_k(df: DataFrame, order: Sequence[Column], columns: Sequence[str], k: int
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 
 
+def preview(df: DataFrame, columns: Sequence[str], n: int, order_by: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows of ``columns`` in a stated order (a distributed top-n)."""
+    return df.orderBy(*order_by).select(*columns).limit(n)
+
+
 def top_emitters(result: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest weekly emitters (ties by ID) with demographics.
 
