@@ -64,6 +64,7 @@ REPORTS = [
     ("emissions_by_age_band", "EMISSIONS_BY_AGE_BAND", None),
     ("emissions_by_household_size", "EMISSIONS_BY_HOUSEHOLD_SIZE", None),
     ("emissions_by_licence_and_pass", "EMISSIONS_BY_LICENCE_AND_PASS", None),
+    ("emissions_by_occupation", "EMISSIONS_BY_OCCUPATION", None),
     ("weighted_population_emissions", "WEIGHTED_POPULATION_EMISSIONS", None),
     ("emission_deciles", "EMISSION_DECILES", None),
     ("emission_inequality", "EMISSION_INEQUALITY", None),

@@ -61,6 +61,15 @@ def emissions_by_household_size(result: DataFrame) -> DataFrame:
     )
 
 
+def emissions_by_occupation(result: DataFrame) -> DataFrame:
+    """Persons, mean weekly CO2 and mean weekly distance per exact OCCUPATION answer."""
+    return result.groupBy("OCCUPATION").agg(
+        F.count(F.lit(1)).alias("person_count"),
+        F.avg("co2_kg_per_week").alias("avg_co2_kg_week"),
+        F.avg("total_distance_km_week").alias("avg_distance_km_week"),
+    )
+
+
 def emissions_by_licence_and_pass(result: DataFrame) -> DataFrame:
     """Persons, mean weekly CO2 and mean g/km per licence x transit-pass pair."""
     return result.groupBy("DRIVING_LICENCE", "NAVIGO_SUB").agg(

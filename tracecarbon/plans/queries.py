@@ -362,6 +362,11 @@ def emissions_by_household_size(spark: SparkSession, folder: str) -> DataFrame:
     return reports.emissions_by_household_size(_pipeline(spark, folder).individuals_with_co2)
 
 
+def emissions_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean weekly CO2 and distance per occupation category."""
+    return reports.emissions_by_occupation(_pipeline(spark, folder).individuals_with_co2)
+
+
 def emissions_by_licence_and_pass(spark: SparkSession, folder: str) -> DataFrame:
     """Mean weekly CO2 per driving licence and transit pass."""
     return reports.emissions_by_licence_and_pass(_pipeline(spark, folder).individuals_with_co2)

@@ -312,6 +312,11 @@ SELECT NBPERS_HOUSE, count(*) AS person_count, avg(co2_kg_per_week) AS avg_co2_k
        avg(total_trips_week) AS avg_trips_week
 FROM iwc GROUP BY NBPERS_HOUSE"""
 
+EMISSIONS_BY_OCCUPATION = """
+SELECT OCCUPATION, count(*) AS person_count, avg(co2_kg_per_week) AS avg_co2_kg_week,
+       avg(total_distance_km_week) AS avg_distance_km_week
+FROM iwc GROUP BY OCCUPATION"""
+
 EMISSIONS_BY_LICENCE_AND_PASS = """
 SELECT DRIVING_LICENCE, NAVIGO_SUB, count(*) AS person_count, avg(co2_kg_per_week) AS avg_co2_kg_week,
        avg(co2_g_per_km) AS avg_co2_g_per_km
