@@ -14,10 +14,11 @@ segment across the gap uncounted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracecarbon.functions.geo import haversine_km
 from tracecarbon.functions.modes import emission_factor
 from tracecarbon.functions.parsing import ntz_seconds
 from tracecarbon.streaming.ingest import matched_stream
@@ -28,16 +29,6 @@ HOURLY_TRIP_SCHEMA = (
 )
 
 
-def _haversine_expr(a: Column, b: Column) -> Column:
-    def rad(x):
-        return x * F.lit(3.141592653589793 / 180.0)
-
-    hav = (F.pow(F.sin(rad((b["lat"] - a["lat"]) / 2)), 2)
-           + F.cos(rad(a["lat"])) * F.cos(rad(b["lat"])) * F.pow(F.sin(rad((b["lon"] - a["lon"]) / 2)), 2))
-    hav = F.when(hav > 1, F.lit(1.0)).otherwise(hav)
-    return F.lit(2 * 6371.0) * F.atan2(F.sqrt(hav), F.sqrt(1 - hav))
-
-
 def hourly_trip_segments(matched: DataFrame, lateness: str = "2 hours", carry_hours: int = 3) -> DataFrame:
     """Streaming (or batch) per-(hour, trip) segment distance and CO2."""
     fixes = matched.filter(F.col("tripkey").isNotNull()).select(
@@ -67,7 +58,7 @@ def hourly_trip_segments(matched: DataFrame, lateness: str = "2 hours", carry_ho
                             F.size(own).alias("_n_own"))
     pairs = F.arrays_zip(F.slice("_chain", 1, F.greatest(F.size("_chain") - 1, F.lit(0))),
                          F.slice("_chain", 2, F.greatest(F.size("_chain") - 1, F.lit(0))))
-    dists = F.transform(pairs, lambda p: _haversine_expr(p["0"], p["1"]))
+    dists = F.transform(pairs, lambda p: haversine_km(p["0"]["lat"], p["0"]["lon"], p["1"]["lat"], p["1"]["lon"]))
     moving = F.filter(dists, lambda d: d > 0)
     km = F.aggregate(moving, F.lit(0.0), lambda acc, d: acc + d)
     return with_chain.filter(F.col("_n_own") > 0).select(
