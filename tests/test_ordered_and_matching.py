@@ -62,6 +62,7 @@ def trips_and_points(spark):
             ("a", "K1", "Car", "Single", t(8), t(8, 10)),
             ("a", "K2", "Coach", "Multi", t(8, 10), t(8, 20)),      # shares the 08:10 boundary
             ("a", "K3", "Train", "Single", t(7), t(31)),            # spans a day of buckets
+            ("b", "K9", "Plane contrail", "Single", t(-48), t(2000)),  # malformed, months long
             ("a", "K4", None, "Single", t(12), t(11)),              # ends before it starts
             ("b", "K1", "Car", "Single", t(8), t(8, 10)),           # same key, other person
             ("b", "K1", "Car", "Single", t(8), t(8, 10)),           # exact repeat
@@ -75,18 +76,20 @@ def trips_and_points(spark):
     return trips, pts
 
 
+@pytest.mark.parametrize("max_trip_buckets", [336, 6])
 @pytest.mark.parametrize("broadcast_max_rows", [None, 10_000])
 @pytest.mark.parametrize("bucket", [3600, 900])
-def test_bucketed_interval_join_equals_plain_join(spark, broadcast_max_rows, bucket):
+def test_bucketed_interval_join_equals_plain_join(spark, broadcast_max_rows, bucket, max_trip_buckets):
     trips, pts = trips_and_points(spark)
     plain = pts.join(
         trips, (pts["ID"] == trips["ID"]) & (pts["local_ts"] >= trips["start_ts"]) & (pts["local_ts"] <= trips["end_ts"]),
         "left").select(pts["ID"], "local_ts", F.col("KEY").alias("tripkey"), "Main_Mode_std")
-    ours = match_points_to_trips(pts, trips, bucket_seconds=bucket, broadcast_max_rows=broadcast_max_rows).select(
+    ours = match_points_to_trips(pts, trips, bucket_seconds=bucket, broadcast_max_rows=broadcast_max_rows,
+                                 max_trip_buckets=max_trip_buckets).select(
         "ID", "local_ts", "tripkey", "Main_Mode_std")
     got = sorted(map(tuple, ours.collect()), key=str)
     assert got == sorted(map(tuple, plain.collect()), key=str)
     # 08:10 for 'a' holds K1, K2 and K3; 'b' at 08:05 matches the repeated trip twice; 'c' has no trip.
     assert sum(1 for r in got if r[0] == "a" and r[2] in ("K1", "K2", "K3") and r[1].hour == 8) == 3
-    assert sum(1 for r in got if r[0] == "b") == 2
+    assert sum(1 for r in got if r[0] == "b") == 3
     assert [r[2] for r in got if r[0] == "c"] == [None]

@@ -33,6 +33,15 @@ MATCHED_COLUMNS: tuple[str, ...] = (
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Trips covering more buckets than this (two weeks of hours) are matched by a
+# separate range join on ID instead of being exploded into buckets.
+DEFAULT_MAX_TRIP_BUCKETS = 14 * 24
+
+
+def _span(bucket_seconds: int):
+    return time_bucket("end_ts", bucket_seconds) - time_bucket("start_ts", bucket_seconds) + 1
+
+
 def trip_buckets(intervals: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """One row per (trip, time bucket its interval touches).
 
@@ -57,6 +66,7 @@ def match_points_to_trips(
     intervals: DataFrame,
     bucket_seconds: int = 3600,
     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
+    max_trip_buckets: int = DEFAULT_MAX_TRIP_BUCKETS,
 ) -> DataFrame:
     """Left interval join of valid points to trip intervals (see module doc).
 
@@ -65,13 +75,24 @@ def match_points_to_trips(
     result has the point's columns plus ``tripkey, start_ts, end_ts,
     Main_Mode_std, trip_complexity`` (NULL when unmatched).
 
-    When ``broadcast_max_rows`` is set, the exploded trip table is counted
-    (survey trips are small next to traces) and broadcast if it holds at most
-    that many rows, so the points are never shuffled; otherwise both sides
-    are shuffled on ``(ID, bucket)`` and adaptive execution handles skew.
+    One small aggregate over the trips gives the size of the exploded bucket
+    table and the number of very long trips.  When ``broadcast_max_rows`` is
+    set and the bucket table holds at most that many rows it is broadcast, so
+    the points are never shuffled; otherwise both sides are shuffled on
+    ``(ID, bucket)`` and adaptive execution handles skew.  Trips spanning more
+    than ``max_trip_buckets`` buckets (malformed or multi-day intervals) are
+    not exploded: they are matched by a range join on ID and merged so that
+    every point row still appears once per matching trip, or once unmatched.
     """
-    buckets = trip_buckets(intervals, bucket_seconds)
-    if broadcast_max_rows is not None and buckets.count() <= broadcast_max_rows:
+    ordered = intervals.filter(F.col("start_ts") <= F.col("end_ts"))
+    span = _span(bucket_seconds)
+    is_long = span > max_trip_buckets
+    sizes = ordered.agg(
+        F.coalesce(F.sum(F.when(~is_long, span)), F.lit(0)).alias("rows"),
+        F.count_if(is_long).alias("long"),
+    ).first()
+    buckets = trip_buckets(ordered.filter(~is_long), bucket_seconds)
+    if broadcast_max_rows is not None and sizes["rows"] <= broadcast_max_rows:
         buckets = F.broadcast(buckets)
     p = points.withColumn("_p_bucket", time_bucket("local_ts", bucket_seconds))
     cond = (
@@ -80,7 +101,30 @@ def match_points_to_trips(
         & (p["local_ts"] >= buckets["start_ts"])
         & (p["local_ts"] <= buckets["end_ts"])
     )
-    return p.join(buckets, cond, "left").drop("_p_bucket", "_t_id", "_t_bucket")
+    short = p.join(buckets, cond, "left").drop("_p_bucket", "_t_id", "_t_bucket")
+    if sizes["long"] == 0:
+        return short
+
+    long_trips = ordered.filter(is_long).select(
+        F.col("ID").alias("_l_id"), F.col("KEY").alias("_l_key"), F.col("start_ts").alias("_l_start"),
+        F.col("end_ts").alias("_l_end"), F.col("Main_Mode_std").alias("_l_mode"),
+        F.col("trip_complexity").alias("_l_cx"))
+    if broadcast_max_rows is not None and sizes["long"] <= broadcast_max_rows:
+        long_trips = F.broadcast(long_trips)
+
+    def in_long(df: DataFrame):
+        return ((df["ID"] == F.col("_l_id")) & (df["local_ts"] >= F.col("_l_start"))
+                & (df["local_ts"] <= F.col("_l_end")))
+
+    long_matches = points.join(long_trips, in_long(points), "inner").select(
+        *points.columns, F.col("_l_key").alias("tripkey"), F.col("_l_start").alias("start_ts"),
+        F.col("_l_end").alias("end_ts"), F.col("_l_mode").alias("Main_Mode_std"),
+        F.col("_l_cx").alias("trip_complexity"))
+    no_short = short.filter(F.col("tripkey").isNull())
+    unmatched = no_short.join(long_trips, in_long(no_short), "left_anti")
+    columns = short.columns
+    return (short.filter(F.col("tripkey").isNotNull()).unionByName(long_matches.select(*columns))
+            .unionByName(unmatched.select(*columns)))
 
 
 def project_matched_points(joined: DataFrame) -> DataFrame:
