@@ -143,8 +143,10 @@ def individuals_with_co2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def individuals_with_co2_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    """The final table with unmatched points chained across persons (legacy convention)."""
-    return _pipeline(spark, folder).individuals_with_co2_pooled
+    """The full job with unmatched points chained across persons (legacy
+    convention): stages written, result exported, returned sorted by ID."""
+    inputs = SurveyInputs.from_folder(spark, folder)
+    return run_emissions_job(spark, inputs, new_run_dir(spark, "emissions-pooled"), unmatched="pool")
 
 
 # Retention and data quality ------------------------------------------------
