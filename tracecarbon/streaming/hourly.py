@@ -8,7 +8,8 @@ end plus the lateness allowance, the window is emitted and its segment
 distances are computed with array functions in the JVM.  A segment belongs
 to the hour of its later fix, so segments crossing an hour boundary count
 once.  Fixes older than the watermark when they arrive are dropped by the
-aggregation.  Within a trip, gaps longer than ``carry_hours`` hours leave the
+aggregation (Spark compares arriving rows with the watermark of the previous
+micro-batch, so the cut takes effect one batch after the watermark moves).  Within a trip, gaps longer than ``carry_hours`` hours leave the
 segment across the gap uncounted.
 """
 
