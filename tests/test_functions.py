@@ -100,3 +100,25 @@ def test_preview_is_ordered_and_limited(spark):
     df = spark.createDataFrame([(i % 7, f"r{i}") for i in range(50)], "k int, v string")
     rows = preview(df, ["v", "k"], 5, [F.col("k").desc(), "v"]).collect()
     assert [tuple(r) for r in rows] == [("r13", 6), ("r20", 6), ("r27", 6), ("r34", 6), ("r41", 6)]
+
+
+def test_haversine_properties_on_generated_points(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lat = st.floats(min_value=-90, max_value=90, allow_nan=False)
+    lon = st.floats(min_value=-180, max_value=180, allow_nan=False)
+    pairs = st.lists(st.tuples(lat, lon, lat, lon), min_size=1, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+        got = df.select(haversine_km("a", "b", "c", "d").alias("ab"), haversine_km("c", "d", "a", "b").alias("ba"),
+                        haversine_km("a", "b", "a", "b").alias("aa")).collect()
+        for r in got:
+            assert 0.0 <= r["ab"] <= 20015.0868 and not math.isnan(r["ab"])
+            assert r["ab"] == pytest.approx(r["ba"], abs=1e-9)
+            assert r["aa"] == 0.0
+
+    check()
