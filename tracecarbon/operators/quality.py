@@ -281,7 +281,9 @@ def gps_sampling_gaps(valid_points: DataFrame, threshold_minutes: float = 30.0,
     """
     from tracecarbon.operators.ordered import with_predecessor
 
-    times = valid_points.select("ID", "local_ts").distinct()
+    # The ordering operator reads its input in two branches; the compact
+    # table of distinct times is checkpointed so the traces are parsed once.
+    times = valid_points.select("ID", "local_ts").distinct().checkpoint()
     with_prev = with_predecessor(times, keys=["ID"], ts_col="local_ts", tie_cols=[],
                                  carry_cols=["local_ts"], bucket_seconds=bucket_seconds)
     gap = seconds_between(F.col("prev_local_ts"), F.col("local_ts")) / 60.0
