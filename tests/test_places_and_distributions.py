@@ -187,6 +187,17 @@ def test_mode_classifier_beats_the_majority_share(spark, data_root):
     assert accuracy >= majority
 
 
+def test_mode_confusion_adds_up(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = queries.trip_mode_confusion(spark, folder).collect()
+    n_test = queries.mode_from_gps_classifier(spark, folder).count()
+    assert sum(r["n_trips"] for r in rows) == n_test
+    per_actual = defaultdict(float)
+    for r in rows:
+        per_actual[r["actual"]] += r["share_of_actual"]
+    assert all(abs(v - 1.0) < 1e-9 for v in per_actual.values())
+
+
 def test_random_tracks_stay_rule_segmentation(spark):
     # Made-up dense track: a slow walk with pauses; the segmented result must
     # equal the rule applied to the whole track.

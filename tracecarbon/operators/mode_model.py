@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecarbon.functions.parsing import seconds_between
@@ -90,3 +90,11 @@ def mode_from_gps(matched: DataFrame, trip_totals: DataFrame, num_trees: int = 6
     model = MLPipeline(stages=[fitted_index, assembler, forest, back]).fit(train)
     scored = model.transform(test)
     return scored.select("ID", "tripkey", F.col("label").alias("actual"), "predicted")
+
+
+def confusion_matrix(scored: DataFrame) -> DataFrame:
+    """Test trips per (actual, predicted) category, with the share of the
+    actual category's trips that each prediction takes."""
+    g = scored.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n_trips"))
+    return g.select("actual", "predicted", "n_trips",
+                    (F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("actual"))).alias("share_of_actual"))

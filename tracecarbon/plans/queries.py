@@ -500,3 +500,9 @@ def mode_from_gps_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Main-mode category predicted from GPS features for held-out persons."""
     pl = _pipeline(spark, folder)
     return mode_model.mode_from_gps(pl.gps_with_trip, pl.trip_emissions)
+
+
+def trip_mode_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Which main-mode categories the GPS classifier confuses, on held-out persons."""
+    pl = _pipeline(spark, folder)
+    return mode_model.confusion_matrix(mode_model.mode_from_gps(pl.gps_with_trip, pl.trip_emissions))
