@@ -12,6 +12,7 @@ from tracecarbon.sources.files import (
     shared_work_dir,
     verify_write,
     write_parquet,
+    written_table,
 )
 from tracecarbon.sources.tables import SurveyInputs, inputs_from_csv
 
@@ -29,4 +30,5 @@ __all__ = [
     "shared_work_dir",
     "verify_write",
     "write_parquet",
+    "written_table",
 ]

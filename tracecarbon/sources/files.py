@@ -181,3 +181,14 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, never-used folder for one job run under the shared folder."""
     return f"{shared_work_dir(spark)}/tracecarbon/{job_name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared folder and read it back.
+
+    Later work starts from the files, so it neither repeats the plan of ``df``
+    nor depends on executors that may be lost.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
