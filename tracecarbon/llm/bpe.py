@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Split pattern of byte-level BPE vocabularies.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a Python worker remembers; only speed depends on it.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -66,35 +66,48 @@ class Vocabulary:
 class Encoder(dict):
     """Maps a piece of text to its token ids, packed as little-endian 32-bit integers."""
 
+    recent: tuple[Vocabulary, "Encoder"] | None = None
+
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.merges = vocabulary.merges
+        self.ranks = {a << 32 | b: rank for (a, b), (rank, _) in vocabulary.merges.items()}
+        self.merged = dict(vocabulary.merges.values())
         self.special = vocabulary.special
         self.byte_ids = {t[0]: i for i, t in reversed([*enumerate(vocabulary.tokens)]) if len(t) == 1}
         self.find = regex.compile(PIECES).findall
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                    ) if self.special else None
 
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> "Encoder":
+        """The encoder that this process last used, if it has the same vocabulary."""
+        if cls.recent is None or cls.recent[0] is not vocabulary:
+            cls.recent = (vocabulary, cls(vocabulary))
+        return cls.recent[1]
+
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         symbols = [self.byte_ids[b] for b in piece]
-        n, merges = len(symbols), self.merges
+        n, ranks = len(symbols), self.ranks
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [(*merges[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        # An entry holds the rank and, in its lower 32 bits, the place of the left symbol.
+        queue = [ranks[pair] << 32 | i for i in range(n - 1) if (pair := symbols[i] << 32 | symbols[i + 1]) in ranks]
         heapq.heapify(queue)
         while queue:
-            _, merged, i, left, right = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if symbols[i] != left or j >= n or symbols[j] != right:
-                continue
+            if j >= n or ranks.get(symbols[i] << 32 | symbols[j]) != rank:
+                continue  # a symbol of this pair has been merged since
+            merged = self.merged[rank]
             symbols[i], symbols[j] = merged, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := (merged, symbols[k])) in merges:
-                    heapq.heappush(queue, (*merges[pair], i, *pair))
-            if (h := before[i]) >= 0 and (pair := (symbols[h], merged)) in merges:
-                heapq.heappush(queue, (*merges[pair], h, *pair))
+                if (pair := merged << 32 | symbols[k]) in ranks:
+                    heapq.heappush(queue, ranks[pair] << 32 | i)
+            if (h := before[i]) >= 0 and (pair := symbols[h] << 32 | merged) in ranks:
+                heapq.heappush(queue, ranks[pair] << 32 | h)
         return [s for s in symbols if s >= 0]
 
     def __missing__(self, piece: str) -> bytes:
@@ -124,7 +137,7 @@ def encode_text(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "t
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder.of(shared.value)
         for texts in batches:
             packed = [encoder.encode(t.as_py() or "") for t in texts]
             offsets = np.zeros(len(packed) + 1, np.int32)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tracecarbon.sources.files import written_table
 
 _LIBRARY_LIMIT = 10**9
+#: Numbers in the matrix up to which every executor gets all of it; beyond, it is joined by shuffling.
+SMALL_MATRIX = 1_000_000
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
@@ -101,6 +103,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, rows_per_
     matrix = communication_matrix([n for _, n in sizes], shard_sizes, seed)
     lines = spark.createDataFrame([(b, line) for (b, _), line in zip(sizes, matrix)], "_block long, _line array<long>")
 
+    if len(sizes) * n_shards <= SMALL_MATRIX:
+        lines = F.broadcast(lines)
+
     cells = max(1, -(-total // (n_shards * rows_per_cell)))
     mixed = F.xxhash64(F.lit(seed), F.col("_row"))
     dealt = (
