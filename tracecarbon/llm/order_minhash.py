@@ -115,9 +115,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     case and punctuation do not count.  Groups are connected: a link between
     any two members joins their groups.
 
-    Texts with equal words are compared once.  In a bucket of candidates,
-    every member is compared with one pivot; buckets that still span several
-    groups take another pivot, until a round finds no new link.  NULL, empty
+    Texts with equal words are compared once.  At first every document is
+    compared with the smallest id that it meets in a bucket of candidates.
+    Buckets that still span several groups then take a pivot, with which all
+    members of other groups are compared, and another one in every round,
+    until a round finds no new link.  NULL, empty
     and wordless texts, and rows without an id, stay alone and are kept.  Rows
     that share an id count as one document.
     """
@@ -135,31 +137,34 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         documents.select(names.alias("id"), F.col(text_col).alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    links = groups = None
+    links = tested = groups = None
     rounds = 0
     while True:
         placed = buckets.withColumn("component", F.col("id")) if groups is None else (
             buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        # The first pivot is the smallest id, which copies of one text share in every bucket.
         turn = F.lit(0) if groups is None else F.xxhash64(F.lit(rounds), "id")
         pivots = placed.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "id", "component")).alias("p"))
-        pairs = (placed.join(pivots, "key").filter("component != p.component")
-                 .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
-        found = written_table(
+        pairs = placed.join(pivots, "key").filter("component != p.component")
+        if tested is None:  # most members of a group meet its first document somewhere: try that one alone
+            pairs = pairs.groupBy("id").agg(F.min("p.id").alias("p")).select(F.col("p").alias("a"), F.col("id").alias("b"))
+        else:
+            pairs = pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct().join(
+                tested, ["a", "b"], "left_anti")
+        compared = written_table(
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .withColumn("similarity", _similarity(min_similarity)("text_a", "text_b"))
-            .filter("similarity IS NOT NULL").select("a", "b"), "near-links")
-        if not found.count():
+            .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")), "compared-pairs")
+        found = compared.filter("similarity IS NOT NULL").select("a", "b")
+        tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
+        if rounds > 1 and not found.count():
             break
         links = found if links is None else links.unionByName(found)
         groups = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
         rounds += 1
 
-    if groups is not None:
-        classes = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
-            "rep", F.coalesce("component", "rep"))
-    classes = written_table(classes.select("h1", "h2", "rep"), "near-classes")
+    classes = written_table(
+        classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
+        .select("h1", "h2", F.coalesce("component", "rep").alias("rep")), "near-classes")
     return sketches.drop("keys").join(classes, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("class_id"),
     ).withColumn("kept", F.coalesce(names == F.col("class_id"), F.lit(True)))
