@@ -156,7 +156,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")), "compared-pairs")
         found = compared.filter("similarity IS NOT NULL").select("a", "b")
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        if rounds > 1 and not found.count():
+        if rounds and not found.count():
             break
         links = found if links is None else links.unionByName(found)
         groups = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
