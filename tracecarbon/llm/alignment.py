@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tracecarbon.llm.words import powers
+from tracecarbon.llm.words import ngram_hashes, powers
 
 #: Cells of the table of match runs; larger bands compare runs by hash instead.
 TABLE_CELLS = 20_000_000
@@ -81,16 +81,24 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
         width = min(most, 4 * width)
 
 
+def shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many items two lists have in common, repeated ones counted."""
+    both = np.sort(np.concatenate([a, b]))
+    x, y = np.sort(a), np.sort(b)
+    left = np.searchsorted(x, both, side="right") - np.searchsorted(x, both)
+    right = np.searchsorted(y, both, side="right") - np.searchsorted(y, both)
+    first = np.append(True, both[1:] != both[:-1]) if len(both) else np.zeros(0, bool)
+    return int(np.minimum(left, right)[first].sum())
+
+
 def edit_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float | None:
     """One minus the edit distance over the longer length, or None if below ``least``."""
     longer = max(len(a), len(b))
     most = int((1 - least) * longer + 1e-9)
     if not longer or abs(len(a) - len(b)) > most:
         return None
-    # Words of the longer text without a partner anywhere need one edit each.
-    x, y = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
-    if longer - np.minimum(x[1][i], y[1][j]).sum() > most:
+    # An edit changes one word and two neighbouring pairs at most; all others must be in both texts.
+    if shared(a, b) < longer - most or shared(ngram_hashes(a, 2), ngram_hashes(b, 2)) < longer - 1 - 2 * most:
         return None
     distance = edit_distance(a, b, most)
     return None if distance is None else 1 - distance / longer

@@ -10,6 +10,8 @@ verified by a banded alignment of their words.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from tracecarbon.llm.words import hash_words, mix, ngram_hashes, slices, text_by
 from tracecarbon.operators.graph import connected_components
 from tracecarbon.sources.files import written_table
 
-SKETCH = "struct<h1:bigint,h2:bigint,keys:array<bigint>>"
+SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,keys:array<bigint>>"
 
 
 def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -38,8 +40,8 @@ def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
-                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two hashes of each text's words, and its keys; texts without words have zeros."""
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words, two hashes of them, and the keys of each text; texts without words have zeros."""
     words = hash_words(*text_bytes(texts))
     counts = np.diff(words.first)
     grams = np.maximum(counts - k + 1, np.minimum(counts, 1))  # a short text is one k-mer
@@ -47,7 +49,7 @@ def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
     keys = np.zeros((len(counts), tables), np.int64)
     whole = np.zeros((2, len(counts)), np.uint64)
     if not len(full):
-        return *whole.view(np.int64), keys
+        return counts.astype(np.int32), *whole.view(np.int64), keys
     place = np.repeat(np.arange(len(counts)), counts)
     at = (np.arange(len(place)) - words.first[place]).astype(np.uint64)
     for i in (0, 1):
@@ -76,17 +78,17 @@ def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
         for p in range(picks):
             key = mix(key + labelled[positions[p]])
         keys[full, t] = key.view(np.int64)
-    return *whole.view(np.int64), keys
+    return counts.astype(np.int32), *whole.view(np.int64), keys
 
 
 def _sketcher(k: int, picks: int, tables: int, seed: int):
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         parts = [order_minhash(part, k, picks, tables, seed) for part in slices(texts, 1 << 20)]
-        h1, h2, keys = (np.concatenate(x) for x in zip(*parts))
+        n, h1, h2, keys = (np.concatenate(x) for x in zip(*parts))
         offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * tables)
-        return pa.StructArray.from_arrays([pa.array(h1), pa.array(h2), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                                          ["h1", "h2", "keys"])
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(h1), pa.array(h2), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
+                                          ["n_words", "h1", "h2", "keys"])
 
     return sketch
 
@@ -119,32 +121,38 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     compared with the smallest id that it meets in a bucket of candidates.
     Buckets that still span several groups then take a pivot, with which all
     members of other groups are compared, and another one in every round,
-    until a round finds no new link.  NULL, empty
-    and wordless texts, and rows without an id, stay alone and are kept.  Rows
-    that share an id count as one document.
+    until a round finds no new link.  NULL, empty and wordless texts, and rows
+    without an id, stay alone and are kept.  Rows that share an id count as
+    one document.
     """
     names = F.col(id_col)
     sketches = written_table(
         documents.select(names.alias("id"), _sketcher(k, picks, tables, seed)(F.col(text_col)).alias("s"))
-        .select("id", "s.h1", "s.h2", "s.keys"), "order-minhash")
+        .select("id", "s.*"), "order-minhash")
     worded = sketches.filter("id IS NOT NULL AND (h1 != 0 OR h2 != 0)")
     classes = written_table(worded.groupBy("h1", "h2").agg(F.min("id").alias("rep")), "equal-texts")
     first = worded.join(classes, (worded.id == classes.rep) & (worded.h1 == classes.h1) & (worded.h2 == classes.h2), "left_semi")
-    keyed = first.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+    keyed = first.select("id", "n_words", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").count().filter("count > 1").select("key")
-    buckets = written_table(keyed.join(shared, "key"), "candidate-buckets")
+    # Similar documents differ little in length: they share one of two neighbouring length classes.
+    length = F.floor(F.log("n_words") / -math.log(min_similarity)) if min_similarity < 1 else F.col("n_words")
+    buckets = written_table(
+        keyed.join(shared, "key").withColumn("length", F.explode(F.array(length, length + 1)))
+        .select("id", "n_words", F.xxhash64("key", "length").alias("key")), "candidate-buckets")
     texts = written_table(
         documents.select(names.alias("id"), F.col(text_col).alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    links = tested = groups = None
+    tested = groups = None
     rounds = 0
     while True:
         placed = buckets.withColumn("component", F.col("id")) if groups is None else (
             buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
         turn = F.lit(0) if groups is None else F.xxhash64(F.lit(rounds), "id")
-        pivots = placed.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "id", "component")).alias("p"))
-        pairs = placed.join(pivots, "key").filter("component != p.component")
+        member = F.struct(turn.alias("turn"), "id", "component", "n_words")
+        pivots = placed.groupBy("key").agg(F.min(member).alias("p"))
+        pairs = placed.join(pivots, "key").filter("component != p.component").filter(
+            F.least("n_words", "p.n_words") >= F.greatest("n_words", "p.n_words") * min_similarity - 1e-6)
         if tested is None:  # most members of a group meet its first document somewhere: try that one alone
             pairs = pairs.groupBy("id").agg(F.min("p.id").alias("p")).select(F.col("p").alias("a"), F.col("id").alias("b"))
         else:
@@ -158,13 +166,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
         if rounds and not found.count():
             break
-        links = found if links is None else links.unionByName(found)
+        links = found if groups is None else found.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
         groups = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
         rounds += 1
 
     classes = written_table(
         classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
         .select("h1", "h2", F.coalesce("component", "rep").alias("rep")), "near-classes")
-    return sketches.drop("keys").join(classes, ["h1", "h2"], "left").select(
+    return sketches.drop("keys", "n_words").join(classes, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("class_id"),
     ).withColumn("kept", F.coalesce(names == F.col("class_id"), F.lit(True)))
