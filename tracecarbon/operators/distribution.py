@@ -21,16 +21,15 @@ def value_cdf(df: DataFrame, value_col: str, partitions: int | None = None) -> D
     (values strictly smaller) and ``n_total`` (all values), NULLs excluded.
 
     Steps: one aggregate to distinct values, a range repartition of that
-    (much smaller) table, checkpointed, per-partition totals (one row per partition) whose
+    (much smaller) table, checkpointed with its partition numbers, per-partition totals (one row per partition) whose
     running sums give each partition's offset, and a running sum inside each
     partition.
     """
-    # The distinct-value table is read by two branches below; checkpointing
-    # it (to the shared checkpoint folder) computes the input plan once.
-    distinct = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(
-        F.count(F.lit(1)).alias("c")).checkpoint()
+    distinct = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("c"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(max(1, n), value_col).withColumn("_part", F.spark_partition_id())
+    # Two branches read this table below.  Range bounds are sampled anew in
+    # every run of a plan, so each value's partition is fixed by a checkpoint.
+    ranged = distinct.repartitionByRange(max(1, n), value_col).withColumn("_part", F.spark_partition_id()).checkpoint()
     part_totals = ranged.groupBy("_part").agg(F.sum("c").alias("_pc"))
     offsets = part_totals.select(
         "_part",

@@ -61,6 +61,10 @@ def trip_buckets(intervals: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
+# A matched trip always has a start; its KEY may be NULL.
+IS_MATCHED = "start_ts IS NOT NULL"
+
+
 def match_points_to_trips(
     points: DataFrame,
     intervals: DataFrame,
@@ -120,10 +124,10 @@ def match_points_to_trips(
         *points.columns, F.col("_l_key").alias("tripkey"), F.col("_l_start").alias("start_ts"),
         F.col("_l_end").alias("end_ts"), F.col("_l_mode").alias("Main_Mode_std"),
         F.col("_l_cx").alias("trip_complexity"))
-    no_short = short.filter(F.col("tripkey").isNull())
+    no_short = short.filter(f"NOT ({IS_MATCHED})")
     unmatched = no_short.join(long_trips, in_long(no_short), "left_anti")
     columns = short.columns
-    return (short.filter(F.col("tripkey").isNotNull()).unionByName(long_matches.select(*columns))
+    return (short.filter(IS_MATCHED).unionByName(long_matches.select(*columns))
             .unionByName(unmatched.select(*columns)))
 
 
@@ -151,4 +155,4 @@ def matches_per_time(
     """
     times = valid_points.groupBy("ID", "local_ts").agg(F.count(F.lit(1)).alias("n_rows"))
     joined = match_points_to_trips(times, intervals, bucket_seconds, broadcast_max_rows)
-    return joined.groupBy("ID", "local_ts", "n_rows").agg(F.count("tripkey").alias("m"))
+    return joined.groupBy("ID", "local_ts", "n_rows").agg(F.count_if(F.expr(IS_MATCHED)).alias("m"))

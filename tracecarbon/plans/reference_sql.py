@@ -207,7 +207,7 @@ FROM l WHERE gap_start IS NOT NULL AND date_diff('second', gap_start, gap_end) /
 
 POINT_MATCH_PROFILE = """
 , p AS (SELECT row_number() OVER () AS rid, ID, local_ts FROM valid_points),
-  m AS (SELECT p.rid, p.ID, count(t.KEY) AS m FROM p LEFT JOIN trip_intervals t
+  m AS (SELECT p.rid, p.ID, count(t.start_ts) AS m FROM p LEFT JOIN trip_intervals t
           ON t.ID = p.ID AND p.local_ts >= t.start_ts AND p.local_ts <= t.end_ts
         GROUP BY p.rid, p.ID)
 SELECT ID, count(*) AS n_points, count(*) FILTER (WHERE m = 0) AS n_unmatched,
