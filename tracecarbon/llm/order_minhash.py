@@ -119,9 +119,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts with equal words are compared once.  At first every document is
     compared with the smallest id that it meets in a bucket of candidates.
-    Buckets that still span several groups then take a pivot, with which all
-    members of other groups are compared, and another one in every round,
-    until a round finds no new link.  NULL, empty and wordless texts, and rows
+    Buckets that still span several groups then take a pivot from their largest
+    group, with which the members of all other groups are compared, and another
+    one in every round, until a round finds no new link.  NULL, empty and wordless texts, and rows
     without an id, stay alone and are kept.  Rows that share an id count as
     one document.
     """
@@ -149,8 +149,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         placed = buckets.withColumn("component", F.col("id")) if groups is None else (
             buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
         turn = F.lit(0) if groups is None else F.xxhash64(F.lit(rounds), "id")
-        member = F.struct(turn.alias("turn"), "id", "component", "n_words")
-        pivots = placed.groupBy("key").agg(F.min(member).alias("p"))
+        # The pivot comes from the bucket's largest group, so that only the members outside it are compared.
+        pivots = (
+            placed.groupBy("key", "component").agg(
+                F.count(F.lit(1)).alias("size"), F.min(F.struct(turn.alias("turn"), "id", "n_words")).alias("member"))
+            .groupBy("key").agg(
+                F.min(F.struct((-F.col("size")).alias("rank"), "component", "member.id", "member.n_words")).alias("p"),
+                F.count(F.lit(1)).alias("groups"))
+            .filter("groups > 1").select("key", "p"))
         pairs = placed.join(pivots, "key").filter("component != p.component").filter(
             F.least("n_words", "p.n_words") >= F.greatest("n_words", "p.n_words") * min_similarity - 1e-6)
         if tested is None:  # most members of a group meet its first document somewhere: try that one alone
