@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tracecarbon.llm import alignment
+from tracecarbon.llm.alignment import edit_distance
 from tracecarbon.llm.order_minhash import near_duplicates
 
 
@@ -26,13 +26,9 @@ short_words = st.lists(st.integers(1, 4), max_size=40)
 
 
 @settings(max_examples=300, deadline=None)
-@given(short_words, short_words, st.integers(0, 45), st.booleans())
-def test_banded_distance(a, b, most, by_hash):
-    before, alignment.TABLE_CELLS = alignment.TABLE_CELLS, 0 if by_hash else alignment.TABLE_CELLS
-    try:
-        got = alignment.edit_distance(np.array(a, np.uint64), np.array(b, np.uint64), most)
-    finally:
-        alignment.TABLE_CELLS = before
+@given(short_words, short_words, st.integers(0, 45))
+def test_banded_distance(a, b, most):
+    got = edit_distance(np.array(a, np.uint64), np.array(b, np.uint64), most)
     want = plain_distance(a, b)
     assert got == (want if want <= most else None)
 

@@ -2,83 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
-from tracecarbon.llm.words import ngram_hashes, powers
-
-#: Cells of the table of match runs; larger bands compare runs by hash instead.
-TABLE_CELLS = 20_000_000
-
-
-def _run_table(a: np.ndarray, b: np.ndarray, width: int) -> Callable:
-    """Where the run of equal words ends, for each diagonal and start, looked up in a table."""
-    n, shifts = len(a), np.arange(-width, width + 1)
-    at = np.arange(n + 1, dtype=np.int32)
-    padded = np.concatenate([np.zeros(width, b.dtype), b, np.zeros(max(0, n + width + 1 - len(b)), b.dtype)])
-    seen = np.lib.stride_tricks.sliding_window_view(padded, n + 1)[: 2 * width + 1]
-    other = at[None, :] + shifts[:, None]
-    same = (seen == np.append(a, a[-1:])) & (other >= 0) & (other < len(b))
-    same[:, n] = False
-    stops = np.where(same, np.int32(n), at)
-    stops = np.minimum.accumulate(stops[:, ::-1], axis=1)[:, ::-1]
-    return lambda reach, first, last: stops[np.arange(first, last) + width, reach]
-
-
-def _run_hashes(a: np.ndarray, b: np.ndarray, width: int) -> Callable:
-    """The same by binary search over hashes of prefixes, for long texts."""
-    up = powers(max(len(a), len(b)) + 1)
-    sums = [np.concatenate([[np.uint64(0)], np.cumsum(x * up[: len(x)])]) for x in (a, b)]
-
-    def extend(reach: np.ndarray, first: int, last: int) -> np.ndarray:
-        i, shift = reach.copy(), np.arange(first, last)
-        room = np.minimum(len(a), len(b) - shift)
-        step = 1 << max(len(a), 1).bit_length()
-        while step:
-            j = i + shift
-            fits = np.flatnonzero((i + step <= room) & (j >= 0))
-            p, q = i[fits], j[fits]
-            equal = (sums[0][p + step] - sums[0][p]) * up[q] == (sums[1][q + step] - sums[1][q]) * up[p]
-            i[fits[equal]] += step
-            step >>= 1
-        return i
-
-    return extend
+from tracecarbon.llm.words import ngram_hashes
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     """Fewest insertions, deletions and replacements of words, or None if over ``most``.
 
-    Follows the furthest word reached on each diagonal for 0, 1, 2, ... edits
-    inside a band that widens until the distance fits.
+    Fills only the diagonals that an alignment with ``most`` edits can reach.
+    One column of that band is a few integers whose bits say where the cost
+    rises or falls from cell to cell, so a column takes a handful of integer
+    operations (Hyyro, 2003).  The distance is read off the diagonal that ends
+    in the last cell, along which the cost never falls.
     """
-    if abs(len(a) - len(b)) > most:
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    distance = len(a) - len(b)
+    if distance > most:
         return None
-    if not len(a) or not len(b):
-        return max(len(a), len(b))
-    width = min(most, max(8, 2 * abs(len(a) - len(b))))
-    goal = len(b) - len(a)
-    while True:
-        runs = (_run_table if (2 * width + 1) * len(a) <= TABLE_CELLS else _run_hashes)(a, b, width)
-        reach = np.full(2 * width + 3, -2, np.int64)  # of diagonals -width - 1 to width + 1
-        for edits in range(width + 1):
-            lo, hi = -edits, edits + 1
-            s = slice(lo + width + 1, hi + width + 1)
-            if edits:
-                new = np.maximum(reach[s] + 1, reach[s.start + 1: s.stop + 1] + 1)
-                new = np.maximum(new, reach[s.start - 1: s.stop - 1])
-            else:
-                new = np.zeros(1, np.int64)
-            shift = np.arange(lo, hi)
-            new = np.minimum(new, np.minimum(len(a), len(b) - shift))
-            live = (new >= 0) & (new + shift >= 0)
-            reach[s] = np.where(live, runs(np.maximum(new, 0), lo, hi), -2)
-            if lo <= goal < hi and reach[goal + width + 1] >= len(a):
-                return edits
-        if width >= most:
-            return None
-        width = min(most, 4 * width)
+    below = (most - distance) // 2
+    above = distance + below
+    top, full = 1 << (above + below), (1 << (above + below + 1)) - 1
+    goal = 1 << len(a) - len(b) + below
+    rises, falls = full >> below << below, 0
+    places: dict[int, tuple[int, int]] = {}  # of each word of a inside the band, and the column they count from
+    a, b = a.tolist(), b.tolist()
+    for column in range(-above, len(b)):
+        if column + above < len(a):
+            word = a[column + above]
+            bits, since = places.get(word, (0, column))
+            places[word] = bits >> column - since | top, column
+        if column < 0:
+            continue
+        bits, since = places.get(b[column], (0, column))
+        same = bits >> column - since
+        level = ((same & rises) + rises ^ rises | same | falls) & full  # cells that cost no more than the one before on their diagonal
+        if not level & goal:
+            distance += 1
+            if distance > most:
+                return None
+        right_rises, right_falls = falls | full & ~(level | rises), level & rises
+        level >>= 1
+        rises, falls = right_falls | full & ~(level | right_rises), level & right_rises
+    return distance
 
 
 def shared(a: np.ndarray, b: np.ndarray) -> int:

@@ -99,9 +99,10 @@ def _similarity(least: float):
     @F.arrow_udf("double")
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for i in range(len(a)):
-            x, y = (hash_words(*text_bytes(t.slice(i, 1))).hashes for t in (a, b))
-            out.append(edit_similarity(x, y, least))
+        for part in slices(a, 1 << 20):
+            x, y = (hash_words(*text_bytes(t)) for t in (part, b.slice(len(out), len(part))))
+            out += [edit_similarity(x.hashes[x.first[i]: x.first[i + 1]], y.hashes[y.first[i]: y.first[i + 1]], least)
+                    for i in range(len(part))]
         return pa.array(out, pa.float64())
 
     return similarity

@@ -45,11 +45,6 @@ class _PowerTable:
         return cls.up[:n], cls.down[:n]
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base."""
-    return _PowerTable.of(n)[0]
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all input bits."""
     h = h ^ (h >> np.uint64(30))
