@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracecarbon.operators.matching import match_points_to_trips
 from tracecarbon.operators.ordered import with_last_marker, with_predecessor
+from tracecarbon.operators.quality import overlapping_trips, point_match_profile
 
 BASE = dt.datetime(2025, 9, 1)
 
@@ -93,3 +94,28 @@ def test_bucketed_interval_join_equals_plain_join(spark, broadcast_max_rows, buc
     assert sum(1 for r in got if r[0] == "a" and r[2] in ("K1", "K2", "K3") and r[1].hour == 8) == 3
     assert sum(1 for r in got if r[0] == "b") == 3
     assert [r[2] for r in got if r[0] == "c"] == [None]
+
+
+def test_trip_without_key_counts_as_a_match(spark):
+    # Made-up: one short trip without a key inside a months-long one; three fixes, the last outside both.
+    t = lambda day, hour: dt.datetime(2025, 9, 1) + dt.timedelta(days=day, hours=hour)
+    trips = spark.createDataFrame(
+        [("a", None, "Car", "Single", t(0, 8), t(0, 9)), ("a", "LONG", "Train", "Single", t(0, 0), t(60, 0))],
+        "ID string, KEY string, Main_Mode_std string, trip_complexity string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    fixes = spark.createDataFrame([("a", t(0, 8)), ("a", t(1, 8)), ("a", t(90, 0))], "ID string, local_ts timestamp_ntz")
+    both = match_points_to_trips(fixes, trips)
+    assert sorted((r["local_ts"], str(r["Main_Mode_std"])) for r in both.collect()) == [
+        (t(0, 8), "Car"), (t(0, 8), "Train"), (t(1, 8), "Train"), (t(90, 0), "None")]
+    only_short = point_match_profile(fixes, trips.filter("KEY IS NULL")).first()
+    assert (only_short["n_points"], only_short["n_unmatched"], only_short["n_single"], only_short["n_multi"]) == (3, 2, 1, 0)
+
+
+def test_overlaps_of_a_trip_with_a_mistyped_end_year(spark):
+    # Made-up trips: A and B touch at 09:00, C starts later; X and Y end in the year 9999.
+    t = lambda hour: dt.datetime(2025, 9, 1, hour)
+    never = dt.datetime(9999, 12, 31)
+    rows = [("a", "A", t(8), t(9)), ("a", "B", t(9), t(10)), ("a", "C", t(12), t(13)),
+            ("a", "X", t(9), never), ("a", "Y", t(11), never), ("b", "A", t(8), t(9))]
+    trips = spark.createDataFrame(rows, "ID string, KEY string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    want = sorted((i, k, m) for i, k, s, e in rows for j, m, u, v in rows if i == j and k < m and s <= v and u <= e)
+    assert sorted((r["ID"], r["KEY_a"], r["KEY_b"]) for r in overlapping_trips(trips).collect()) == want

@@ -20,7 +20,7 @@ from tracecarbon.functions.parsing import (
     trim_ws,
 )
 from tracecarbon.operators.cleaning import PLACEHOLDER_MARKERS, is_declared_trip
-from tracecarbon.operators.matching import matches_per_time
+from tracecarbon.operators.matching import DEFAULT_MAX_TRIP_BUCKETS, matches_per_time
 from tracecarbon.operators.ordered import time_bucket
 from tracecarbon.operators.points import FIX_COLUMNS, point_is_valid, rejection_reason
 
@@ -123,29 +123,35 @@ def point_match_profile(valid_points: DataFrame, intervals: DataFrame, **kwargs)
     return g.select("*", _pct(F.col("n_unmatched"), F.col("n_points")).alias("pct_unmatched"))
 
 
-def overlapping_trips(intervals: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def overlapping_trips(intervals: DataFrame, bucket_seconds: int = 3600,
+                      max_trip_buckets: int = DEFAULT_MAX_TRIP_BUCKETS) -> DataFrame:
     """Pairs of one person's trips whose closed intervals intersect.
 
     Candidate pairs come from an equi-join on ``(ID, time bucket)`` of the
     trips exploded into the buckets they cover, so only trips active in the
     same hour meet; a pair is kept once, in the bucket holding the later of
-    the two starts (an instant both intervals contain).
+    the two starts (an instant both intervals contain).  Trips over more than
+    ``max_trip_buckets`` buckets, such as one with a mistyped end year, are
+    not exploded but compared with all trips of their person.
     """
-    base = intervals.filter(F.col("start_ts") <= F.col("end_ts")).select(
-        "ID", "KEY", "start_ts", "end_ts").distinct()
-    exploded = base.select(
-        "*", F.explode(F.sequence(time_bucket("start_ts", bucket_seconds),
-                                  time_bucket("end_ts", bucket_seconds))).alias("_b"))
-    a = exploded.select(*[F.col(c).alias(f"{c}_a") for c in ("ID", "KEY", "start_ts", "end_ts", "_b")])
-    b = exploded.select(*[F.col(c).alias(f"{c}_b") for c in ("ID", "KEY", "start_ts", "end_ts", "_b")])
-    pairs = a.join(
-        b,
-        (F.col("ID_a") == F.col("ID_b")) & (F.col("_b_a") == F.col("_b_b"))
-        & (F.col("KEY_a") < F.col("KEY_b"))
-        & (F.col("start_ts_a") <= F.col("end_ts_b")) & (F.col("start_ts_b") <= F.col("end_ts_a")),
-    )
+    columns = ("ID", "KEY", "start_ts", "end_ts")
+    first, last = time_bucket("start_ts", bucket_seconds), time_bucket("end_ts", bucket_seconds)
+    base = intervals.filter(F.col("start_ts") <= F.col("end_ts")).select(*columns).distinct()
+    is_long = last - first >= max_trip_buckets
+    long, short = base.filter(is_long), base.filter(~is_long)
+    in_buckets = short.select("*", F.explode(F.sequence(first, last)).alias("_b"))
+
+    def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = (df.select(*[F.col(c).alias(f"{c}_{side}") for c in df.columns]) for df, side in ((a, "a"), (b, "b")))
+        meet = ((F.col("ID_a") == F.col("ID_b")) & (F.col("KEY_a") < F.col("KEY_b"))
+                & (F.col("start_ts_a") <= F.col("end_ts_b")) & (F.col("start_ts_b") <= F.col("end_ts_a")))
+        return a.join(b, meet & (F.col("_b_a") == F.col("_b_b")) if "_b_a" in a.columns else meet)
+
     later_start = F.greatest("start_ts_a", "start_ts_b")
-    kept = pairs.filter(F.col("_b_a") == time_bucket(later_start, bucket_seconds))
+    kept = (
+        pairs(in_buckets, in_buckets).filter(F.col("_b_a") == time_bucket(later_start, bucket_seconds)).drop("_b_a", "_b_b")
+        .unionByName(pairs(long, base)).unionByName(pairs(short, long))
+    )
     return kept.select(
         F.col("ID_a").alias("ID"), "KEY_a", "KEY_b",
         F.col("start_ts_a").alias("start_a"), F.col("end_ts_a").alias("end_a"),

@@ -18,7 +18,7 @@ from tracecarbon.streaming.emissions_state import (
     current_trip_emissions,
     start_emissions_upsert,
 )
-from tracecarbon.streaming.hourly import hourly_co2_table, start_hourly_co2
+from tracecarbon.streaming.hourly import hourly_co2_table, start_hourly_co2, trip_hours_table
 from tracecarbon.streaming.ingest import RAW_TRACE_SCHEMA, start_trace_ingest, trace_upload_stream
 
 __all__ = [
@@ -31,4 +31,5 @@ __all__ = [
     "start_hourly_co2",
     "start_trace_ingest",
     "trace_upload_stream",
+    "trip_hours_table",
 ]

@@ -7,7 +7,7 @@ Each micro-batch (through ``foreachBatch``):
 2. recomputes distance and CO2 for every trip that received a point, from
    all stored points of that trip (so a late fix takes its place in time
    order and earlier segments change), reading only the date partitions
-   the touched trips cover;
+   from the touched trips' first to their last date;
 3. records the recomputed trips in a trip log, keyed by ``(ID, tripkey)``,
    and then the recomputed persons (from the current trip table) in a person
    log keyed by ``ID``.
@@ -31,6 +31,13 @@ from tracecarbon.streaming.ingest import matched_stream
 
 TRIP_COLUMNS = ("ID", "tripkey", "Main_Mode_std", "trip_complexity", "trip_distance_km", "trip_co2_g")
 PERSON_COLUMNS = ("ID", *emissions.PERSON_METRICS)
+_VERSION = "_present boolean, _batch bigint"
+TRIP_LOG_SCHEMA = (
+    "ID string, tripkey string, Main_Mode_std string, trip_complexity string, "
+    f"trip_distance_km double, trip_co2_g double, {_VERSION}"
+)
+PERSON_LOG_SCHEMA = "ID string, " + ", ".join(
+    f"{c} {'bigint' if c == 'total_trips_week' else 'double'}" for c in emissions.PERSON_METRICS) + f", {_VERSION}"
 
 
 @dataclass(frozen=True)
@@ -70,12 +77,12 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def current_trip_emissions(spark: SparkSession, state: EmissionsState) -> DataFrame:
     """The current per-trip table: latest version of every ``(ID, tripkey)``."""
-    return _latest(spark.read.parquet(state.trips), ["ID", "tripkey"]).select(*TRIP_COLUMNS)
+    return _latest(spark.read.schema(TRIP_LOG_SCHEMA).parquet(state.trips), ["ID", "tripkey"]).select(*TRIP_COLUMNS)
 
 
 def current_person_emissions(spark: SparkSession, state: EmissionsState) -> DataFrame:
     """The current per-person table: latest version of every ``ID``."""
-    return _latest(spark.read.parquet(state.persons), ["ID"]).select(*PERSON_COLUMNS)
+    return _latest(spark.read.schema(PERSON_LOG_SCHEMA).parquet(state.persons), ["ID"]).select(*PERSON_COLUMNS)
 
 
 def _with_tombstones(rows: DataFrame, keys: DataFrame, key_cols: list[str], batch_id: int) -> DataFrame:
@@ -102,14 +109,11 @@ def process_batch(batch: DataFrame, batch_id: int, intervals: DataFrame, state:
     stored = spark.read.parquet(state.points)
     touched = stored.filter(F.col("_batch") == batch_id).filter(F.col("tripkey").isNotNull()).select(
         "ID", "tripkey").distinct().checkpoint()
-    # Dates covered by the touched trips' intervals bound the partitions to read.
-    spans = intervals.join(touched, (intervals["ID"] == touched["ID"]) & (intervals["KEY"] == touched["tripkey"]),
-                           "left_semi")
-    days = [r["d"] for r in spans.select(F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("d"))
-            .distinct().collect()]
-    if not days:
-        return
-    trip_points = stored.filter(F.col("_day").isin(days) & (F.col("_batch") <= batch_id)).join(
+    # The touched trips' first and last date bound the partitions to read.
+    first, last = intervals.join(
+        touched, (intervals["ID"] == touched["ID"]) & (intervals["KEY"] == touched["tripkey"]), "left_semi"
+    ).agg(F.min(F.to_date("start_ts")), F.max(F.to_date("end_ts"))).first()
+    trip_points = stored.filter(F.col("_day").between(F.lit(first), F.lit(last)) & (F.col("_batch") <= batch_id)).join(
         touched, ["ID", "tripkey"], "left_semi").drop("_day", "_batch")
     trips = emissions.trip_emissions(emissions.segment_emissions(trajectory.point_predecessors(trip_points)))
     _write_batch(_with_tombstones(trips.select(*TRIP_COLUMNS), touched, ["ID", "tripkey"], batch_id),
