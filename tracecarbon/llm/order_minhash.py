@@ -144,11 +144,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         documents.select(names.alias("id"), F.col(text_col).alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
+    placed = buckets.withColumn("component", F.col("id"))
     tested = groups = None
     rounds = 0
     while True:
-        placed = buckets.withColumn("component", F.col("id")) if groups is None else (
-            buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
         turn = F.lit(0) if groups is None else F.xxhash64(F.lit(rounds), "id")
         # The pivot comes from the bucket's largest group, so that only the members outside it are compared.
         pivots = (
@@ -176,6 +175,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         links = found if groups is None else found.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
         groups = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
         rounds += 1
+        # Buckets within one group have nothing left to find.
+        placed = placed.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        spanning = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        placed = written_table(placed.join(spanning.select("key"), "key", "left_semi"), "open-buckets")
 
     classes = written_table(
         classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
