@@ -131,9 +131,8 @@ def write_and_verify(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 def _single_sorted(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    # A global sort, then one partition: the sort stays distributed and only
-    # the final, already ordered rows are concatenated by one writer task.
-    return df.orderBy(*order_by).coalesce(1)
+    # One task sorts and writes the file; its sort can spill to disk.
+    return df.repartition(1).sortWithinPartitions(*order_by)
 
 
 def export_single_parquet(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
