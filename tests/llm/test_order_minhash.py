@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tracecarbon.llm.alignment import edit_distance
-from tracecarbon.llm.order_minhash import near_duplicates
+from tracecarbon.llm.order_minhash import near_duplicates, order_minhash, within_reach, word_profiles
 
 
 def plain_distance(a, b):
@@ -65,6 +66,30 @@ def test_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in out if r["doc_id"] is not None)
 
 
+def test_all_pairs_of_a_bucket_are_compared(spark):
+    # Made-up texts on a common passage: the first of each three is unlike the two others, which are near copies.
+    rng = random.Random(5)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts = []
+    for _ in range(30):
+        common, own = prose(70), prose(30)
+        texts += [" ".join(common + tail) for tail in (prose(30), own, own[:-1] + prose(1))]
+    keys = order_minhash(pa.array(texts), 5, 1, 1, 0)[3][:, 0]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), picks=1, tables=1).collect()}
+    together = [i for i in range(0, 90, 3) if keys[i] == keys[i + 1] == keys[i + 2]]
+    assert len(together) > 10
+    assert all((got[i], got[i + 1], got[i + 2]) == (i, i + 1, i + 1) for i in together)
+
+
+@settings(max_examples=200, deadline=None)
+@given(short_words, short_words)
+def test_word_counts_rule_out_no_similar_pair(a, b):
+    profiles, n = word_profiles(pa.array([" ".join(map(str, t)) for t in (a, b)])), np.array([len(a), len(b)])
+    if plain_distance(a, b) <= 0.2 * max(n) + 1e-9:
+        assert within_reach(profiles[:1], profiles[1:], n[:1], n[1:], 0.8).all()
+
+
 def test_no_duplicates_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
     assert {(r["doc_id"], r["class_id"]) for r in near_duplicates(df).collect()} == {(1, 1), (2, 2)}

@@ -22,7 +22,11 @@ from tracecarbon.llm.words import hash_words, mix, ngram_hashes, slices, text_by
 from tracecarbon.operators.graph import connected_components
 from tracecarbon.sources.files import written_table
 
-SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,keys:array<bigint>>"
+SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,keys:array<bigint>,profile:binary>"
+#: Word counts of a text by the lowest bits of the words' hashes.
+PROFILE_BINS = 64
+#: Members of a large bucket that are compared with each other at once.
+BLOCK = 512
 
 
 def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -81,14 +85,95 @@ def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
     return counts.astype(np.int32), *whole.view(np.int64), keys
 
 
+def word_profiles(texts: pa.Array) -> np.ndarray:
+    """Number of words of each text in every bin, at most 255."""
+    words = hash_words(*text_bytes(texts))
+    place = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    bins = (words.hashes & np.uint64(PROFILE_BINS - 1)).astype(np.int64)
+    return np.minimum(np.bincount(place * PROFILE_BINS + bins, minlength=len(texts) * PROFILE_BINS), 255
+                      ).astype(np.uint8).reshape(-1, PROFILE_BINS)
+
+
+def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> np.ndarray:
+    """Which texts of ``a`` and ``b`` (profiles and word counts) may be ``least`` similar, as a matrix.
+
+    An edit takes away one word and adds one at most, so no similar pair is left out.
+    """
+    most = ((1 - least) * np.maximum(n_a[:, None], n_b) + 1e-9).astype(np.int64)
+    out = np.abs(n_a[:, None] - n_b) <= most
+    b = b.astype(np.int16)
+    for i, own in enumerate(a.astype(np.int16)):
+        near = np.flatnonzero(out[i])
+        change = own - b[near]
+        total, rest = np.abs(change).sum(axis=1), np.abs(change.sum(axis=1))
+        out[i, near] = (total + rest) // 2 <= most[i, near]
+    return out
+
+
+def _pair_finder(least: float):
+    """Column function: places of the members that a bucket still has to compare."""
+    kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+
+    @F.arrow_udf("array<struct<a:int,b:int>>")
+    def find(members: pa.Array) -> pa.Array:
+        values = members.flatten()
+        n, asks = (values.field(c).to_numpy(zero_copy_only=False) for c in ("n_words", "asks"))
+        groups = values.field("component").dictionary_encode().indices.to_numpy()
+        profiles = np.frombuffer(b"".join(values.field("profile").to_pylist()), np.uint8).reshape(-1, PROFILE_BINS)
+        sizes, firsts, seconds = [], [], []
+        end = 0
+        for size in members.value_lengths().to_pylist():
+            at, end = end, end + size
+            own, other = at + np.flatnonzero(asks[at:end]), at + np.flatnonzero(~asks[at:end])
+            near = within_reach(profiles[own], profiles[other], n[own], n[other], least) & (groups[own][:, None] != groups[other])
+            x, y = np.nonzero(near)
+            sizes.append(len(x))
+            firsts.append(own[x] - at)
+            seconds.append(other[y] - at)
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(c).astype(np.int32)) for c in (firsts, seconds)], ["a", "b"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pairs).cast(kind)
+
+    return find
+
+
+def remaining_pairs(placed: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` of a common bucket that lie in different groups and may be similar.
+
+    ``placed`` has ``key, id, n_words, component``.  Members outside a
+    bucket's largest group ask all members; both sides are cut into blocks, so
+    that no task holds a whole large bucket.
+    """
+    groups = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    buckets = groups.groupBy("key").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("all")
+    ).select("key", F.col("largest.component").alias("largest"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+             F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("ask_blocks"))
+    member = placed.join(buckets, "key").join(profiles, "id")
+    turn = F.xxhash64("id")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["key", "x", "y", F.struct("id", "component", "n_words", "profile", "asks").alias("member")]
+    asking = (member.filter("component != largest").withColumn("x", F.pmod(turn, "ask_blocks").cast("int"))
+              .withColumn("y", every("blocks")).withColumn("asks", F.lit(True)).select(*columns))
+    asked = (member.withColumn("y", F.pmod(turn, "blocks").cast("int"))
+             .withColumn("x", every("ask_blocks")).withColumn("asks", F.lit(False)).select(*columns))
+    return (
+        asking.unionByName(asked).groupBy("key", "x", "y").agg(F.collect_list("member").alias("members"))
+        .withColumn("pairs", _pair_finder(least)("members"))
+        .select(F.explode(F.expr("transform(pairs, p -> struct(members[p.a].id AS a, members[p.b].id AS b))")).alias("p"))
+        .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
+    )
+
+
 def _sketcher(k: int, picks: int, tables: int, seed: int):
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         parts = [order_minhash(part, k, picks, tables, seed) for part in slices(texts, 1 << 20)]
         n, h1, h2, keys = (np.concatenate(x) for x in zip(*parts))
         offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * tables)
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(h1), pa.array(h2), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                                          ["n_words", "h1", "h2", "keys"])
+        profiles = [row.tobytes() for part in slices(texts, 1 << 20) for row in word_profiles(part)]
+        return pa.StructArray.from_arrays(
+            [pa.array(n), pa.array(h1), pa.array(h2), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())), pa.array(profiles, pa.binary())],
+            ["n_words", "h1", "h2", "keys", "profile"])
 
     return sketch
 
@@ -122,7 +207,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     compared with the smallest id that it meets in a bucket of candidates.
     Buckets that still span several groups then take a pivot from their largest
     group, with which the members of all other groups are compared, and another
-    one in every round, until a round finds no new link.  NULL, empty and wordless texts, and rows
+    one in every round.  Once pivots find few links, all remaining pairs between
+    groups of a bucket are compared, except those whose word counts alone rule
+    out the similarity.  NULL, empty and wordless texts, and rows
     without an id, stay alone and are kept.  Rows that share an id count as
     one document.
     """
@@ -144,15 +231,24 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         documents.select(names.alias("id"), F.col(text_col).alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
+    def compare(pairs: DataFrame) -> DataFrame:
+        return written_table(
+            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")), "compared-pairs")
+
+    def join_groups(compared: DataFrame, groups: DataFrame | None) -> DataFrame:
+        links = compared.filter("similarity IS NOT NULL").select("a", "b")
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
+        return written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
+
     placed = buckets.withColumn("component", F.col("id"))
     tested = groups = None
-    rounds = 0
     while True:
-        turn = F.lit(0) if groups is None else F.xxhash64(F.lit(rounds), "id")
         # The pivot comes from the bucket's largest group, so that only the members outside it are compared.
         pivots = (
-            placed.groupBy("key", "component").agg(
-                F.count(F.lit(1)).alias("size"), F.min(F.struct(turn.alias("turn"), "id", "n_words")).alias("member"))
+            placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "n_words")).alias("member"))
             .groupBy("key").agg(
                 F.min(F.struct((-F.col("size")).alias("rank"), "component", "member.id", "member.n_words")).alias("p"),
                 F.count(F.lit(1)).alias("groups"))
@@ -164,25 +260,25 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         else:
             pairs = pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct().join(
                 tested, ["a", "b"], "left_anti")
-        compared = written_table(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")), "compared-pairs")
-        found = compared.filter("similarity IS NOT NULL").select("a", "b")
+        compared = compare(pairs)
+        found = compared.filter("similarity IS NOT NULL").count()
+        if tested is not None:  # these pivots have met their whole bucket
+            placed = placed.join(pivots.select("key", "p.id"), ["key", "id"], "left_anti")
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        if rounds and not found.count():
-            break
-        links = found if groups is None else found.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
-        groups = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
-        rounds += 1
+        groups = join_groups(compared, groups)
         # Buckets within one group have nothing left to find.
         placed = placed.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         spanning = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         placed = written_table(placed.join(spanning.select("key"), "key", "left_semi"), "open-buckets")
+        if found * 100 <= compared.count():  # pivots hardly find links any more: compare all that is left at once
+            break
+    profiles = sketches.select("id", "profile").distinct()
+    compared = compare(remaining_pairs(placed, profiles, min_similarity).join(tested, ["a", "b"], "left_anti"))
+    groups = join_groups(compared, groups)
 
     classes = written_table(
         classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
         .select("h1", "h2", F.coalesce("component", "rep").alias("rep")), "near-classes")
-    return sketches.drop("keys", "n_words").join(classes, ["h1", "h2"], "left").select(
+    return sketches.select("id", "h1", "h2").join(classes, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("class_id"),
     ).withColumn("kept", F.coalesce(names == F.col("class_id"), F.lit(True)))
