@@ -37,7 +37,8 @@ def table_layout(n_vectors: int, min_cosine: float, miss: float, bucket: int = 5
     return bits, max(1, math.ceil(math.log(miss) / math.log1p(-same))) if same < 1 else 1
 
 
-def _is_usable(vector: Column) -> Column:
+def is_usable_vector(vector: Column) -> Column:
+    """Column: the vector is present, not all zero, and all its components are finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
@@ -129,7 +130,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     no component and are kept.  Ids should be unique.
     """
     names = ("n_links", "component_id", "kept")
-    usable = _is_usable(F.col(vector_col)) & F.col(id_col).isNotNull()
+    usable = is_usable_vector(F.col(vector_col)) & F.col(id_col).isNotNull()
     key = {"_h1": F.when(usable, F.xxhash64(vector_col)), "_h2": F.when(usable, F.xxhash64(F.lit(1), vector_col))}
     rows = vectors.withColumns(key)
     distinct = written_table(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracecarbon.llm import bpe, line_dedup, order_minhash, passages, sharding, subword_lm, toxicity
 from tracecarbon.llm.decontamination import find_contamination
 from tracecarbon.llm.embedding_dedup import link_embeddings
+from tracecarbon.llm.nearest_vectors import nearest_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     pieces = subword_lm.load_pieces(tokenizer_file("piece_bpe_32k.model"))
     scored = subword_lm.score_documents(_table(spark, folder, "documents").select("doc_id", "text"), pieces, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth id, by inner product."""
+    return nearest_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0)
