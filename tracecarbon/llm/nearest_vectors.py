@@ -29,10 +29,8 @@ from tracecarbon.sources.files import written_table
 
 #: Queries whose exact neighbours fix the number of probes.
 PILOT_QUERIES = 128
-#: Vectors of one region of buckets, which are searched together.
-REGION = 8192
-#: Vectors or queries of a region that one task searches at once.
-BLOCK = 16384
+#: Numbers in the vectors of one region of buckets, which are searched together.
+REGION = 1 << 22
 #: Width of a cell, in lengths of the longest vector.
 CELL = 2.5
 #: Cells on either side of a query's own that may be visited.
@@ -251,7 +249,8 @@ def _search_size(index: DataFrame, asked: DataFrame, size: int, most: int, table
     n, longest = index.agg(F.count(F.lit(1)), F.max(norm)).first()
     layout = PStableTables(longest * (1 + 1e-12), max(1, math.ceil(math.log2(max(2, n / 256)))), tables, seed)
     layout = fit_probes(index, asked, layout, size, most - 1, recall)
-    regions = math.ceil(n / REGION)
+    together = max(1, REGION // size)
+    regions = math.ceil(n / together)
 
     placed = written_table(index.select("id", "vector", F.posexplode(_placer(layout, size, regions)("vector")).alias("table", "p"))
                            .select("id", "vector", "table", "p.*"), "vector-buckets")
@@ -259,8 +258,8 @@ def _search_size(index: DataFrame, asked: DataFrame, size: int, most: int, table
                            .select("query", "vector", "p.*"), "query-probes")
     # Both sides of a crowded region are cut into blocks, and every block meets every other one.
     region = ["table", "region"]
-    blocks = (placed.groupBy(*region).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("index_blocks"))
-              .join(visits.groupBy(*region).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks")), region))
+    blocks = (placed.groupBy(*region).agg(F.ceil(F.count(F.lit(1)) / (2 * together)).cast("int").alias("index_blocks"))
+              .join(visits.groupBy(*region).agg(F.ceil(F.count(F.lit(1)) / (2 * together)).cast("int").alias("query_blocks")), region))
     every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
     own = lambda row, c: F.pmod(F.xxhash64(row), F.col(c)).cast("int")
     left = placed.join(blocks, region).withColumn("a", own("id", "index_blocks")).withColumn("b", every("query_blocks"))

@@ -169,18 +169,24 @@ def align_texts(texts: pa.Array, pair: TokenizerPair) -> dict[str, pa.Array]:
             "a_sizes": _lists(np.diff(at, prepend=-1), groups), "b_sizes": _lists(np.diff(other, prepend=-1), groups)}
 
 
-def _linked(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Codes of the linked tokens, the last ones of every group: the A id above the lower 32 bits, the B id below."""
-    ids, other, size, other_size = (batch[c].flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in GROUPS)
-    return ids[np.cumsum(size) - 1] << 32 | other[np.cumsum(other_size) - 1]
+def _linked(*columns: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes of the linked tokens, the last ones of every group, and how many each document has; some documents at a time.
+
+    A code holds the A id above its lower 32 bits and the B id in them.
+    """
+    for at in range(0, len(columns[0]), 256):
+        part = [c.slice(at, 256) for c in columns]
+        ids, other, size, other_size = (c.flatten().to_numpy(zero_copy_only=False) for c in part)
+        codes = ids[np.cumsum(size, dtype=np.int64) - 1].astype(np.int64) << 32 | other[np.cumsum(other_size, dtype=np.int64) - 1]
+        yield codes, part[2].value_lengths().to_numpy()
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        new, times = np.unique(_linked(batch), return_counts=True)
-        codes, place = np.unique(np.append(codes, new), return_inverse=True)
-        counts = np.bincount(place, np.append(counts, times), len(codes)).astype(np.int64)
+        found = [np.unique(own, return_counts=True) for own, _ in _linked(*batch.columns)]
+        codes, place = np.unique(np.concatenate([codes, *(c for c, _ in found)]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, *(n for _, n in found)]), len(codes)).astype(np.int64)
     if len(codes):
         yield pa.record_batch({"link": codes, "count": counts})
 
@@ -228,10 +234,12 @@ def score_links(aligned: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<n_links:bigint,n_best:bigint,count_sum:bigint>")
     def score(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
         known, count, best = shared.value
-        at = np.searchsorted(known, _linked(dict(zip(GROUPS, (a, b, a_sizes, b_sizes)))))
-        edges = np.append(0, np.cumsum(a_sizes.value_lengths().to_numpy()))
-        sums = [np.diff(np.append(0, np.cumsum(v))[edges]) for v in (np.ones(len(at), np.int64), best[at].astype(np.int64), count[at])]
-        return pa.StructArray.from_arrays([pa.array(s) for s in sums], ["n_links", "n_best", "count_sum"])
+        out = []
+        for codes, sizes in _linked(a, b, a_sizes, b_sizes):
+            at, edges = np.searchsorted(known, codes), np.append(0, np.cumsum(sizes))
+            out.append([sizes.astype(np.int64), *(np.diff(np.append(0, np.cumsum(v[at], dtype=np.int64))[edges]) for v in (best, count))])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*out) if out else [()] * 3)],
+                                          ["n_links", "n_best", "count_sum"])
 
     return aligned.withColumn("_links", score(*GROUPS)).select(*aligned.columns, "_links.*")
 
