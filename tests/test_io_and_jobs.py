@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tracecarbon.operators.points import trace_points
 from tracecarbon.plans import queries
-from tracecarbon.plans.jobs import JobPaths, dataset_complete, latest_run, run_emissions_job
+from tracecarbon.plans.__main__ import run_stage
+from tracecarbon.plans.jobs import DATASETS, JobPaths, run_emissions_job
 from tracecarbon.sources import files
 from tracecarbon.sources.tables import SurveyInputs
 
@@ -35,11 +36,27 @@ def test_trace_csvs_round_trip(spark, scratch):
     assert got == sorted([("10_1", True, None), ("10_1", True, 3.5), ("a b", False, 1.0), ("c+d", True, 0.0)], key=str)
 
 
-def test_trace_csv_with_other_columns_fails(spark, scratch):
-    write_trace_csvs(scratch, {"10_9.csv": ["48.1,2019-01-01 00:00:00,2.1,1,SPS"]},
-                     "LATITUDE,LOCAL_DATETIME,LONGITUDE,SPEED,VALID")
-    with pytest.raises(Exception):
-        files.read_traces_csv(spark, f"{scratch}/*.csv").collect()
+def test_trace_columns_are_bound_by_name(spark, scratch):
+    # Trace files made up for the test, each with its own order of columns.
+    write_trace_csvs(scratch, {"10_1.csv": ["2025-09-01 08:00:00,48.1,2.1,3.5,SPS"], "10_2.csv": []}, "LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED,VALID")
+    one_order = files.read_traces_csv(spark, scratch).collect()
+    write_trace_csvs(scratch, {"10_3.csv": ["SPS,,2.2,48.2,2025-09-01 08:00:05", "DGPS,NaN,2.3,48.3,bad"]}, "VALID,SPEED,LONGITUDE,LATITUDE,LOCAL DATETIME")
+    write_trace_csvs(scratch, {"10_4.csv": ['"2025-09-01 08:00:09",4,2.4,48.4,SPS']}, '"LOCAL DATETIME",SPEED,LONGITUDE,LATITUDE,VALID')
+    both = files.read_traces_csv(spark, scratch).collect()
+    strip = lambda rows: sorted((os.path.basename(r["source_file"]), str(r["LOCAL_DATETIME"]), r["LATITUDE"], r["LONGITUDE"], str(r["SPEED"]), r["VALID"]) for r in rows)
+    first = ("10_1.csv", "2025-09-01 08:00:00", 48.1, 2.1, "3.5", "SPS")
+    assert strip(one_order) == [first]
+    assert strip(both) == [first, ("10_3.csv", "2025-09-01 08:00:05", 48.2, 2.2, "None", "SPS"), ("10_3.csv", "bad", 48.3, 2.3, "nan", "DGPS"),
+                           ("10_4.csv", "2025-09-01 08:00:09", 48.4, 2.4, "4.0", "SPS")]
+
+
+@pytest.mark.parametrize("header", ["LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED", "LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED,VALID,ALTITUDE",
+                                    "LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED,QUALITY", "2025-09-01 08:00:00,48.1,2.1,1,SPS"])
+def test_trace_csv_with_other_columns_fails(spark, scratch, header):
+    write_trace_csvs(scratch, {"10_1.csv": ["2025-09-01 08:00:00,48.1,2.1,1,SPS"]}, "LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED,VALID")
+    write_trace_csvs(scratch, {"10_9.csv": ["2025-09-01 08:00:00,48.1,2.1,1,SPS"]}, header)
+    with pytest.raises(ValueError, match="10_9"):
+        files.read_traces_csv(spark, scratch)
 
 
 def test_survey_csv_reads_text_and_checks_columns(spark, scratch):
@@ -71,25 +88,27 @@ def test_write_verify_and_single_file_exports(spark, scratch):
     assert ids == sorted(ids)
 
 
-def test_job_writes_versioned_stages_and_restarts(spark, scratch, sf0001):
+def test_rerun_replaces_datasets_at_fixed_paths(spark, scratch, sf0001):
     inputs = SurveyInputs.from_folder(spark, sf0001)
-    first = sorted(map(tuple, run_emissions_job(spark, inputs, scratch, run_id="run-a").collect()))
-    paths = JobPaths(scratch, "run-a")
-    for stage in ("individuals_clean", "trips_clean", "trips_std", "trips_complexity", "gps_with_trip"):
-        assert dataset_complete(spark, paths.stage(stage))
-    assert spark.read.parquet(paths.gps_with_trip).columns == [
+    rows = lambda name: sorted(map(str, files.read_current(spark, JobPaths(scratch).dataset(name)).collect()))
+    run_emissions_job(spark, inputs, scratch)
+    assert files.read_current(spark, f"{scratch}/gps_with_trip").columns == [
         "ID", "tripkey", "local_ts", "lat", "lon", "speed", "valid", "trip_complexity", "Main_Mode_std"]
-    resumed = run_emissions_job(spark, inputs, scratch, resume_from="run-a", run_id="run-b")
-    assert sorted(map(tuple, resumed.collect())) == first
-    # Stages found in run-a are read, not written again.
-    assert not dataset_complete(spark, JobPaths(scratch, "run-b").gps_with_trip)
-    rerun = sorted(map(tuple, run_emissions_job(spark, inputs, scratch, run_id="run-c").collect()))
-    assert rerun == first
-    assert latest_run(spark, scratch).run_id == "run-c"
-    # Earlier runs are superseded, never deleted.
-    assert dataset_complete(spark, paths.export_parquet)
-    with pytest.raises(Exception):
-        run_emissions_job(spark, inputs, scratch, run_id="run-a")
+    first = {name: rows(name) for name in DATASETS}
+    # Starting at a later stage, or from the beginning, gives the same datasets again.
+    run_emissions_job(spark, inputs, scratch, start="trips_complexity")
+    assert {name: rows(name) for name in DATASETS} == first
+    assert files.current_version(spark, f"{scratch}/trips_std").endswith("v000001")
+    assert files.current_version(spark, f"{scratch}/gps_with_trip").endswith("v000002")
+    # Other inputs replace what readers see; a write that was stopped does not.
+    few = SurveyInputs(inputs.people.limit(0), inputs.trips, inputs.points)
+    run_emissions_job(spark, few, scratch, last="trips_clean")
+    assert rows("trips_clean") == rows("individuals_clean") == []
+    run_emissions_job(spark, inputs, scratch)
+    os.makedirs(f"{files.next_version(spark, f'{scratch}/trips_clean')}/_temporary")
+    assert {name: rows(name) for name in DATASETS} == first
+    with pytest.raises(FileNotFoundError):
+        files.read_current(spark, f"{scratch}/nothing")
 
 
 def plan_text(df) -> str:
@@ -127,7 +146,24 @@ def test_job_from_csv_exports(spark, scratch):
     write_trace_csvs(f"{scratch}/gps", {"10_1.csv": ["2024-01-01 08:00:00,0,0,1,SPS", "2024-01-01 08:05:00,0,0.01,1,SPS"]},
                      "LOCAL_DATETIME,LATITUDE,LONGITUDE,SPEED,VALID")
     inputs = inputs_from_csv(spark, f"{scratch}/people.csv", f"{scratch}/trips.csv", f"{scratch}/gps/*.csv")
-    rows = run_emissions_job(spark, inputs, f"{scratch}/out").collect()
+    rows = run_emissions_job(spark, inputs, f"{scratch}/out")["individuals_with_co2"].collect()
     assert [r["ID"] for r in rows] == ["10_1"]
     assert rows[0]["total_co2_g_week"] == pytest.approx(1.111949266 * 194, rel=1e-6)
-    assert len(glob.glob(f"{scratch}/out/*/export/individuals_with_co2_csv/*.csv")) == 1
+    assert len(glob.glob(f"{scratch}/out/individuals_with_co2_csv/*/*.csv")) == 1
+    # The same stages, each started by its command line.
+    at = lambda name: f"{scratch}/stages/{name}"
+    run_stage(["clean-people", f"{scratch}/people.csv", at("people")])
+    run_stage(["clean-trips", f"{scratch}/trips.csv", at("people"), at("trips")])
+    run_stage(["standardize-modes", at("trips"), at("modes")])
+    run_stage(["classify-trips", at("modes"), at("labelled")])
+    run_stage(["match-points", f"{scratch}/gps", at("labelled"), at("matched")])
+    assert run_stage(["emissions", at("matched"), at("people"), at("co2"), at("co2_csv")]).collect() == rows
+    assert len(glob.glob(f"{at('co2')}/*/*.parquet")) == len(glob.glob(f"{at('co2_csv')}/*/*.csv")) == 1
+
+
+def test_traces_are_scanned_once(spark, sf0001):
+    for query in (queries.trip_emissions, queries.trip_speed_profile, queries.implausible_speed_segments):
+        df = query(spark, sf0001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("LATITUDE:double") == 1, query.__name__

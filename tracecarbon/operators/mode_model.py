@@ -77,7 +77,8 @@ def mode_from_gps(matched: DataFrame, trip_totals: DataFrame, num_trees: int = 6
 
     Returns ``ID, tripkey, actual, predicted`` for every test trip.
     """
-    data = labelled_trips(trip_totals).join(trip_gps_features(matched), ["ID", "tripkey"])
+    # One row per trip; training and prediction read it many times.
+    data = labelled_trips(trip_totals).join(trip_gps_features(matched), ["ID", "tripkey"]).checkpoint()
     train = data.filter(~is_test_person())
     test = data.filter(is_test_person())
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep")

@@ -55,7 +55,8 @@ def with_predecessor(
     the last rows (one per bucket) are ordered per key to find each bucket's
     carry-in, which joins back on the same partitioning.  Rows with a NULL
     key or time are excluded; stating that up front keeps both branches of
-    the plan identical, so the shuffle is computed once and reused.
+    the plan identical, so the shuffle is computed once and reused.  Pass only
+    the columns that are needed later, or the branches may differ.
     """
     keys = list(keys)
     order = [ts_col, *tie_cols]
@@ -75,8 +76,9 @@ def with_predecessor(
     )
 
     # Last row of every non-empty bucket, then the previous bucket's last row.
+    # It takes all columns along, so that both branches read the same shuffle.
     last = local.filter(F.col("_tc_last")).select(
-        *keys, _BUCKET, F.struct(*[F.col(c).alias(f"_v_{c}") for c in carry_cols]).alias("_tc_row"))
+        *keys, _BUCKET, F.struct(*[F.col(c).alias(f"_v_{c}") for c in df.columns]).alias("_tc_row"))
     across = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
     carry = last.select(*keys, _BUCKET, F.lag("_tc_row").over(across).alias("_tc_carry"))
 

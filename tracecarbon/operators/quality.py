@@ -108,6 +108,17 @@ def stage_row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def segment_row_counts(segments: DataFrame) -> DataFrame:
+    """Numbers of moving segments, of trips and of persons that have any, as ``(stage, n_rows)``."""
+    per_trip = segments.groupBy("ID", "tripkey", "Main_Mode_std", "trip_complexity").agg(F.count(F.lit(1)).alias("n"))
+    per_person = per_trip.groupBy("ID").agg(F.sum("n").alias("segments"), F.count(F.lit(1)).alias("trips"))
+    totals = per_person.agg(F.coalesce(F.sum("segments"), F.lit(0)).alias("segments"), F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
+                            F.count(F.lit(1)).alias("persons"))
+    return totals.select(F.inline(F.array(*(
+        F.struct(F.lit(stage).alias("stage"), F.col(c).alias("n_rows"))
+        for stage, c in (("segments", "segments"), ("trip_emissions", "trips"), ("person_emissions", "persons"))))))
+
+
 # Matching and trips ------------------------------------------------------
 
 def point_match_profile(valid_points: DataFrame, intervals: DataFrame, **kwargs) -> DataFrame:

@@ -18,7 +18,7 @@ POOLED_COLUMNS: tuple[str, ...] = (
 
 
 def trip_predecessors(
-    matched: DataFrame, bucket_seconds: int = 3600, extra_cols: tuple[str, ...] = ()
+    matched: DataFrame, bucket_seconds: int = 3600, extra_cols: tuple[str, ...] = ("Main_Mode_std", "trip_complexity")
 ) -> DataFrame:
     """Matched points with ``prev_lat``, ``prev_lon``, ``prev_local_ts`` of the
     preceding point of their trip and ``distance_km`` from it.
@@ -26,10 +26,11 @@ def trip_predecessors(
     Trips are ``(ID, tripkey)`` groups ordered by ``local_ts, lat, lon``;
     rows equal in that order share coordinates and time, so ties cannot
     change the result.  The first point of a trip has NULL ``prev_*`` and
-    distance.  ``extra_cols`` of the matched rows are carried along.
+    distance.  ``extra_cols`` of the matched rows are carried along; name only
+    those that are needed later (see :func:`with_predecessor`).
     """
     trips = matched.filter(F.col("tripkey").isNotNull()).select(
-        "ID", "tripkey", "Main_Mode_std", "trip_complexity", "local_ts", "lat", "lon", *extra_cols
+        "ID", "tripkey", "local_ts", "lat", "lon", *extra_cols
     )
     with_prev = with_predecessor(
         trips, keys=["ID", "tripkey"], ts_col="local_ts", tie_cols=["lat", "lon"],

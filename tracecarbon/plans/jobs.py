@@ -1,24 +1,18 @@
-"""The emissions job with its written stage datasets.
-
-Each stage writes its result as a Parquet dataset and hands the dataset to
-the next stage; the cleaning stage also reads its outputs back and checks
-their row counts against the counts observed while writing.  Downstream work
-then starts from compact columnar files instead of re-running the upstream
-plan.
-
-Outputs are versioned by run: a run writes every dataset into its own folder
-``<out_dir>/<run id>/``, never into an existing one, so a new run supersedes
-the outputs of earlier runs without deleting anything, and a run repeated
-after a stop produces the same files again.  A run can restart from the
-datasets an earlier run left behind: with ``resume_from=<run id>`` every
-stage whose dataset in that run committed (``_SUCCESS``) is read instead of
-recomputed.
+"""The emissions job as stages that exchange datasets at fixed paths.
+
+Each stage reads the datasets it needs, writes its result as a Parquet dataset
+and can be started by itself (see ``python -m tracecarbon.plans --help``).  The
+cleaning stages also read their output back and check its row count against
+the count observed while writing.  Later work starts from compact columnar
+files instead of re-running the plans before it.
+
+A stage that runs again replaces its output for all readers, and a run that was
+stopped midway can be repeated or continued from any stage (see
+:mod:`tracecarbon.sources.files` for how versions below a path work).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,142 +22,75 @@ from tracecarbon.plans.pipeline import emissions_from_matched
 from tracecarbon.sources.files import (
     export_single_csv,
     export_single_parquet,
+    next_version,
+    read_current,
     read_parquet,
     write_and_verify,
     write_parquet,
 )
 from tracecarbon.sources.tables import SurveyInputs
 
-
-def new_run_id() -> str:
-    """A sortable, unique run id such as ``run-20251201T080000-1a2b3c``."""
-    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+#: Datasets of the job in the order in which they are written.
+DATASETS = ("individuals_clean", "trips_clean", "trips_std", "trips_complexity", "gps_with_trip", "individuals_with_co2")
 
 
 @dataclass(frozen=True)
 class JobPaths:
-    """Where each stage of one job run is written: ``<root>/<run_id>/<stage>``."""
+    """Where the datasets of a job lie: ``<root>/<dataset>``."""
 
     root: str
-    run_id: str
-
-    @property
-    def run_dir(self) -> str:
-        return f"{self.root.rstrip('/')}/{self.run_id}"
-
-    def stage(self, name: str) -> str:
-        return f"{self.run_dir}/{name}"
-
-    @property
-    def individuals_clean(self) -> str:
-        return self.stage("individuals_clean")
-
-    @property
-    def trips_clean(self) -> str:
-        return self.stage("trips_clean")
-
-    @property
-    def trips_std(self) -> str:
-        return self.stage("trips_std")
-
-    @property
-    def trips_complexity(self) -> str:
-        return self.stage("trips_complexity")
-
-    @property
-    def gps_with_trip(self) -> str:
-        return self.stage("gps_with_trip")
 
-    @property
-    def export_parquet(self) -> str:
-        return self.stage("export/individuals_with_co2_parquet")
+    def dataset(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
     @property
     def export_csv(self) -> str:
-        return self.stage("export/individuals_with_co2_csv")
+        return self.dataset("individuals_with_co2_csv")
 
 
-def dataset_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a dataset whose write committed (``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _stage(spark: SparkSession, df_builder, path: str, earlier: str | None, verify: bool = True) -> DataFrame:
-    if earlier is not None and dataset_complete(spark, earlier):
-        return read_parquet(spark, earlier)
+def _publish(spark: SparkSession, df: DataFrame, path: str, verify: bool = False) -> DataFrame:
+    folder = next_version(spark, path)
     if verify:
-        return write_and_verify(spark, df_builder(), path)
-    write_parquet(df_builder(), path)
-    return read_parquet(spark, path)
+        return write_and_verify(spark, df, folder)
+    write_parquet(df, folder)
+    return read_parquet(spark, folder)
 
 
-def _earlier(resume_from: JobPaths | None, name: str) -> str | None:
-    return resume_from.stage(name) if resume_from is not None else None
+def clean_people_stage(spark: SparkSession, people: DataFrame, out: str) -> DataFrame:
+    """Stage one for persons: typed, tracked persons; written and verified."""
+    return _publish(spark, cleaning.clean_individuals(people), out, verify=True)
 
 
-def run_survey_stage(
-    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume_from: JobPaths | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Stage one: cleaned persons and cleaned trips, written and verified."""
-    people = _stage(spark, lambda: cleaning.clean_individuals(inputs.people),
-                    paths.individuals_clean, _earlier(resume_from, "individuals_clean"))
-    trips_df = _stage(spark, lambda: cleaning.clean_trips(inputs.trips, people),
-                      paths.trips_clean, _earlier(resume_from, "trips_clean"))
-    return people, trips_df
+def clean_trips_stage(spark: SparkSession, trips_raw: DataFrame, people_clean: DataFrame, out: str) -> DataFrame:
+    """Stage one for trips: complete trips of the cleaned persons; written and verified."""
+    return _publish(spark, cleaning.clean_trips(trips_raw, people_clean), out, verify=True)
 
 
-def run_modes_stage(
-    spark: SparkSession, trips_clean: DataFrame, paths: JobPaths, resume_from: JobPaths | None = None
-) -> DataFrame:
+def modes_stage(spark: SparkSession, trips_clean: DataFrame, out: str) -> DataFrame:
     """Stage two: standardized mode categories, written."""
-    return _stage(spark, lambda: trips.standardize_modes(trips_clean), paths.trips_std,
-                  _earlier(resume_from, "trips_std"), verify=False)
+    return _publish(spark, trips.standardize_modes(trips_clean), out)
 
 
-def run_complexity_stage(
-    spark: SparkSession, trips_std: DataFrame, paths: JobPaths, resume_from: JobPaths | None = None
-) -> DataFrame:
+def complexity_stage(spark: SparkSession, trips_std: DataFrame, out: str) -> DataFrame:
     """Stage three: single- or multi-mode label, written."""
-    return _stage(spark, lambda: trips.classify_trip_complexity(trips_std),
-                  paths.trips_complexity, _earlier(resume_from, "trips_complexity"), verify=False)
+    return _publish(spark, trips.classify_trip_complexity(trips_std), out)
 
 
-def run_matching_stage(
-    spark: SparkSession,
-    raw_points: DataFrame,
-    trips_complexity: DataFrame,
-    paths: JobPaths,
-    resume_from: JobPaths | None = None,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
+def matching_stage(spark: SparkSession, raw_points: DataFrame, trips_complexity: DataFrame, out: str,
+                   bucket_seconds: int = 3600) -> DataFrame:
     """Stage four: valid points matched to trip intervals, nine columns, written."""
+    valid = points.filter_valid_points(points.trace_points(raw_points))
+    return _publish(spark, matching.gps_with_trip(valid, trips.trip_intervals(trips_complexity), bucket_seconds=bucket_seconds), out)
 
-    def build() -> DataFrame:
-        valid = points.filter_valid_points(points.trace_points(raw_points))
-        return matching.gps_with_trip(valid, trips.trip_intervals(trips_complexity),
-                                      bucket_seconds=bucket_seconds)
 
-    return _stage(spark, build, paths.gps_with_trip, _earlier(resume_from, "gps_with_trip"), verify=False)
-
-
-def run_to_matched(
-    spark: SparkSession, inputs: SurveyInputs, paths: JobPaths, resume_from: JobPaths | None = None
-) -> dict[str, DataFrame]:
-    """Stages one to four; returns each written dataset, read back."""
-    people, trips_clean = run_survey_stage(spark, inputs, paths, resume_from)
-    trips_std = run_modes_stage(spark, trips_clean, paths, resume_from)
-    trips_cx = run_complexity_stage(spark, trips_std, paths, resume_from)
-    matched = run_matching_stage(spark, inputs.points, trips_cx, paths, resume_from)
-    return {
-        "individuals_clean": people,
-        "trips_clean": trips_clean,
-        "trips_std": trips_std,
-        "trips_complexity": trips_cx,
-        "gps_with_trip": matched,
-    }
+def emissions_stage(spark: SparkSession, matched: DataFrame, people_clean: DataFrame, out: str, out_csv: str,
+                    unmatched: str = "drop") -> DataFrame:
+    """Stage five: weekly distance and CO2 per person, sorted by ID, as one Parquet and one CSV file."""
+    folder = next_version(spark, out)
+    export_single_parquet(emissions_from_matched(matched, people_clean, unmatched), folder, ["ID"])
+    exported = read_parquet(spark, folder)
+    export_single_csv(exported, next_version(spark, out_csv), ["ID"])
+    return exported
 
 
 def run_emissions_job(
@@ -171,38 +98,27 @@ def run_emissions_job(
     inputs: SurveyInputs,
     out_dir: str,
     unmatched: str = "drop",
-    resume_from: str | None = None,
-    run_id: str | None = None,
-) -> DataFrame:
+    start: str = DATASETS[0],
+    last: str = DATASETS[-1],
+) -> dict[str, DataFrame]:
     """Raw survey and traces to weekly distance and CO2 per retained person.
 
-    Writes the cleaned persons, cleaned trips, standardized trips, labelled
-    trips and matched points into a new run folder under ``out_dir``, then
-    exports the final table sorted by ID as one Parquet file and as one CSV
-    file with a header.  ``resume_from`` names an earlier run whose committed
-    stage datasets are reused.  Returns the exported table read back, ordered
-    by ID; :func:`latest_run` finds the newest run folder.
+    Runs the stages that write the datasets from ``start`` to ``last`` (see
+    :data:`DATASETS`) below ``out_dir``; those before ``start`` are read as an
+    earlier run left them.  Returns every dataset up to ``last``, read back.
     """
-    paths = JobPaths(out_dir, run_id or new_run_id())
-    earlier = JobPaths(out_dir, resume_from) if resume_from else None
-    stages = run_to_matched(spark, inputs, paths, earlier)
-    result = emissions_from_matched(stages["gps_with_trip"], stages["individuals_clean"], unmatched)
-    export_single_parquet(result, paths.export_parquet, ["ID"])
-    exported = read_parquet(spark, paths.export_parquet)
-    export_single_csv(exported, paths.export_csv, ["ID"])
-    return exported.orderBy("ID")
-
-
-def latest_run(spark: SparkSession, out_dir: str) -> JobPaths | None:
-    """The newest run under ``out_dir`` whose export committed, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
-    for run in reversed(runs):
-        candidate = JobPaths(out_dir, run)
-        if dataset_complete(spark, candidate.export_parquet):
-            return candidate
-    return None
+    paths = JobPaths(out_dir)
+    build = {
+        "individuals_clean": lambda done, out: clean_people_stage(spark, inputs.people, out),
+        "trips_clean": lambda done, out: clean_trips_stage(spark, inputs.trips, done["individuals_clean"], out),
+        "trips_std": lambda done, out: modes_stage(spark, done["trips_clean"], out),
+        "trips_complexity": lambda done, out: complexity_stage(spark, done["trips_std"], out),
+        "gps_with_trip": lambda done, out: matching_stage(spark, inputs.points, done["trips_complexity"], out),
+        "individuals_with_co2": lambda done, out: emissions_stage(
+            spark, done["gps_with_trip"], done["individuals_clean"], out, paths.export_csv, unmatched),
+    }
+    done: dict[str, DataFrame] = {}
+    for place, name in enumerate(DATASETS[: DATASETS.index(last) + 1]):
+        path = paths.dataset(name)
+        done[name] = read_current(spark, path) if place < DATASETS.index(start) else build[name](done, path)
+    return done

@@ -26,40 +26,31 @@ from tracecarbon.operators import (
 from tracecarbon.operators import points as points_ops
 from tracecarbon.operators import trips as trips_ops
 
-from tracecarbon.plans.jobs import (
-    JobPaths,
-    new_run_id,
-    run_complexity_stage,
-    run_emissions_job,
-    run_modes_stage,
-    run_survey_stage,
-    run_to_matched,
-)
+from tracecarbon.plans.jobs import clean_people_stage, run_emissions_job
 from tracecarbon.plans.pipeline import Pipeline
-from tracecarbon.sources.files import new_run_dir, read_parquet
-from tracecarbon.sources.tables import SurveyInputs
+from tracecarbon.sources.files import new_run_dir
+from tracecarbon.sources.tables import SurveyInputs, people_table
 
 
 def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline.from_folder(spark, folder)
 
 
-def _paths(spark: SparkSession, job: str) -> JobPaths:
-    return JobPaths(new_run_dir(spark, job), new_run_id())
+def _written(spark: SparkSession, folder: str, last: str, **options) -> DataFrame:
+    """Run the job's stages up to the dataset ``last`` in a folder of their own."""
+    return run_emissions_job(spark, SurveyInputs.from_folder(spark, folder), new_run_dir(spark, last), last=last, **options)[last]
 
 
 # Stage one ---------------------------------------------------------------
 
 def clean_survey_individuals(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked persons with typed numeric fields, written and verified."""
-    people, _ = run_survey_stage(spark, SurveyInputs.from_folder(spark, folder), _paths(spark, "survey"))
-    return people
+    return clean_people_stage(spark, people_table(spark, folder), new_run_dir(spark, "individuals_clean"))
 
 
 def clean_survey_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Declared, complete trips of tracked persons, typed, written and verified."""
-    _, trips_df = run_survey_stage(spark, SurveyInputs.from_folder(spark, folder), _paths(spark, "survey"))
-    return trips_df
+    return _written(spark, folder, "trips_clean")
 
 
 def cohort_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,18 +62,12 @@ def cohort_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_trip_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trips with the emission category of each mode, written."""
-    inputs = SurveyInputs.from_folder(spark, folder)
-    paths = _paths(spark, "modes")
-    _, trips_clean = run_survey_stage(spark, inputs, paths)
-    return run_modes_stage(spark, trips_clean, paths)
+    return _written(spark, folder, "trips_std")
 
 
 def classify_trip_complexity(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized trips labelled single- or multi-mode, written."""
-    inputs = SurveyInputs.from_folder(spark, folder)
-    paths = _paths(spark, "complexity")
-    _, trips_clean = run_survey_stage(spark, inputs, paths)
-    return run_complexity_stage(spark, run_modes_stage(spark, trips_clean, paths), paths)
+    return _written(spark, folder, "trips_complexity")
 
 
 def trip_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +89,7 @@ def valid_gps_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def gps_with_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Stages one to four with every dataset written; the matched points read back."""
-    stages = run_to_matched(spark, SurveyInputs.from_folder(spark, folder), _paths(spark, "matching"))
-    return stages["gps_with_trip"]
+    return _written(spark, folder, "gps_with_trip")
 
 
 # Stage five --------------------------------------------------------------
@@ -138,15 +122,13 @@ def person_emissions(spark: SparkSession, folder: str) -> DataFrame:
 def individuals_with_co2(spark: SparkSession, folder: str) -> DataFrame:
     """The full job: every stage written, the final table exported as one
     Parquet and one CSV file, returned sorted by ID."""
-    inputs = SurveyInputs.from_folder(spark, folder)
-    return run_emissions_job(spark, inputs, new_run_dir(spark, "emissions"))
+    return _written(spark, folder, "individuals_with_co2").orderBy("ID")
 
 
 def individuals_with_co2_pooled(spark: SparkSession, folder: str) -> DataFrame:
     """The full job with unmatched points chained across persons (legacy
     convention): stages written, result exported, returned sorted by ID."""
-    inputs = SurveyInputs.from_folder(spark, folder)
-    return run_emissions_job(spark, inputs, new_run_dir(spark, "emissions-pooled"), unmatched="pool")
+    return _written(spark, folder, "individuals_with_co2", unmatched="pool").orderBy("ID")
 
 
 # Retention and data quality ------------------------------------------------
@@ -189,33 +171,20 @@ def inspect_gps_with_trip(spark: SparkSession, folder: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every intermediate and final dataset of the emissions job.
 
-    The job runs once with its stage datasets written; counts of written
-    datasets come from Parquet, the rest from plans over those datasets.
+    The job runs once.  Counts of written datasets come from their files, and
+    one pass over the moving segments counts segments, trips and persons.
     """
     inputs = SurveyInputs.from_folder(spark, folder)
-    paths = _paths(spark, "stage-counts")
-    final = run_emissions_job(spark, inputs, paths.root, run_id=paths.run_id)
-    written = {k: read_parquet(spark, getattr(paths, k)) for k in
-               ("individuals_clean", "trips_clean", "trips_std", "trips_complexity", "gps_with_trip")}
-    intervals = trips_ops.trip_intervals(written["trips_complexity"])
+    written = run_emissions_job(spark, inputs, new_run_dir(spark, "stage-counts"))
     segs = emissions.segment_emissions(trajectory.point_predecessors(written["gps_with_trip"]))
-    trip_totals = emissions.trip_emissions(segs)
     return quality.stage_row_counts({
         "individuals_raw": inputs.people,
-        "individuals_clean": written["individuals_clean"],
         "trips_raw": inputs.trips,
-        "trips_clean": written["trips_clean"],
-        "trips_std": written["trips_std"],
-        "trips_complexity": written["trips_complexity"],
-        "trip_intervals": intervals,
+        "trip_intervals": trips_ops.trip_intervals(written["trips_complexity"]),
         "gps_raw": inputs.points,
         "gps_valid": points_ops.filter_valid_points(points_ops.trace_points(inputs.points)),
-        "gps_with_trip": written["gps_with_trip"],
-        "segments": segs,
-        "trip_emissions": trip_totals,
-        "person_emissions": emissions.person_emissions(trip_totals),
-        "individuals_with_co2": final,
-    })
+        **written,
+    }).unionByName(quality.segment_row_counts(segs))
 
 
 def survey_column_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +277,7 @@ def trip_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
 def implausible_speed_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Moving segments faster than 300 km/h or with no elapsed time."""
     pl = _pipeline(spark, folder)
-    return quality.implausible_speed_segments(trajectory.trip_predecessors(pl.gps_with_trip))
+    return quality.implausible_speed_segments(trajectory.trip_predecessors(pl.gps_with_trip, extra_cols=("Main_Mode_std",)))
 
 
 def trips_without_movement(spark: SparkSession, folder: str) -> DataFrame:

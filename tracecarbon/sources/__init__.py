@@ -5,6 +5,7 @@ from tracecarbon.sources.files import (
     export_single_csv,
     export_single_parquet,
     read_csv,
+    read_current,
     read_parquet,
     read_survey_csv,
     read_traces_csv,
@@ -23,6 +24,7 @@ __all__ = [
     "inputs_from_csv",
     "export_single_parquet",
     "read_csv",
+    "read_current",
     "read_parquet",
     "read_survey_csv",
     "read_traces_csv",
