@@ -82,6 +82,9 @@ REPORTS = [
     ("daily_trip_sequence", "DAILY_TRIP_SEQUENCE", None),
     ("gps_grid_density", "GPS_GRID_DENSITY", None),
     ("home_location_estimate", "HOME_LOCATION_ESTIMATE", None),
+    ("person_week_windows", "PERSON_WEEK_WINDOWS", None),
+    ("copied_trace_files", "COPIED_TRACE_FILES", None),
+    ("gps_jump_repair", "GPS_JUMP_REPAIR", None),
 ]
 
 

@@ -40,11 +40,13 @@ def with_predecessor(
     carry_cols: Sequence[str],
     prefix: str = "prev_",
     bucket_seconds: int = 3600,
+    next_prefix: str | None = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each ``carry_cols`` column: its value on the
     preceding row within ``keys`` ordered by ``(ts_col, *tie_cols)``.
 
-    The first row of each key gets NULLs.  ``keys`` may be empty, giving one
+    The first row of each key gets NULLs.  With ``next_prefix``, the values of
+    the following row are added under that prefix too.  ``keys`` may be empty, giving one
     global chain; its rows are still spread over ``(bucket)`` groups, and only
     the per-bucket summary (one row per non-empty bucket) is ordered in a
     single window.  Rows equal in every order column must carry equal
@@ -67,31 +69,28 @@ def with_predecessor(
         F.col(_BUCKET).isNotNull())
 
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    # Rows at the edge of a bucket have their neighbour at the other edge of the next non-empty one.
+    sides = {prefix: (F.lag, "_tc_first", "_tc_last")}
+    if next_prefix is not None:
+        sides[next_prefix] = (F.lead, "_tc_last", "_tc_first")
     local = bucketed.withColumns(
         {
             "_tc_first": F.lag(F.lit(1)).over(in_bucket).isNull(),
             "_tc_last": F.lead(F.lit(1)).over(in_bucket).isNull(),
-            **{f"_tc_lag_{c}": F.lag(c).over(in_bucket) for c in carry_cols},
+            **{f"_tc_{side}{c}": step(c).over(in_bucket) for side, (step, _, _) in sides.items() for c in carry_cols},
         }
     )
-
-    # Last row of every non-empty bucket, then the previous bucket's last row.
-    # It takes all columns along, so that both branches read the same shuffle.
-    last = local.filter(F.col("_tc_last")).select(
-        *keys, _BUCKET, F.struct(*[F.col(c).alias(f"_v_{c}") for c in df.columns]).alias("_tc_row"))
     across = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-    carry = last.select(*keys, _BUCKET, F.lag("_tc_row").over(across).alias("_tc_carry"))
-
-    joined = local.join(carry, [*keys, _BUCKET], "left")
-    out = joined.withColumns(
-        {
-            f"{prefix}{c}": F.when(F.col("_tc_first"), F.col(f"_tc_carry._v_{c}")).otherwise(
-                F.col(f"_tc_lag_{c}")
-            )
-            for c in carry_cols
-        }
-    )
-    return out.drop(_BUCKET, "_tc_first", "_tc_last", "_tc_carry", *[f"_tc_lag_{c}" for c in carry_cols])
+    out = local
+    for side, (step, edge, other_edge) in sides.items():
+        # The struct takes all columns along, so that all branches read the same shuffle.
+        ends = local.filter(F.col(other_edge)).select(
+            *keys, _BUCKET, F.struct(*[F.col(c).alias(f"_v_{c}") for c in df.columns]).alias("_tc_row"))
+        carry = ends.select(*keys, _BUCKET, step("_tc_row").over(across).alias("_tc_carry"))
+        out = out.join(carry, [*keys, _BUCKET], "left").withColumns(
+            {f"{side}{c}": F.when(F.col(edge), F.col(f"_tc_carry._v_{c}")).otherwise(F.col(f"_tc_{side}{c}")) for c in carry_cols}
+        ).drop("_tc_carry", *[f"_tc_{side}{c}" for c in carry_cols])
+    return out.drop(_BUCKET, "_tc_first", "_tc_last")
 
 
 def with_last_marker(

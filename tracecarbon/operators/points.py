@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecarbon.functions.parsing import id_from_path, strict_timestamp
@@ -77,3 +77,37 @@ def deduplicate_fixes(raw: DataFrame) -> DataFrame:
     """
     keys = ["source_file", *TRACE_COLUMNS]
     return raw.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*keys, "received_at")
+
+
+def copied_trace_files(valid_points: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """Pairs of trace files that share ``min_overlap`` or more of the fixes of the one with fewer.
+
+    A fix is a distinct ``(local_ts, lat, lon)`` of a file.  Returns ``file_a``
+    (first in binary order), ``file_b``, ``n_fixes_a``, ``n_fixes_b``,
+    ``n_shared`` and ``overlap``.
+
+    The smaller file of a pair misses fewer than half of its fixes in the other
+    one, so that of any larger set of them at least one is shared.  Its rarest
+    fixes serve as that set: only files that hold one of them are candidates,
+    and a fix that many files hold brings none together.
+    """
+    fix = ["local_ts", "lat", "lon"]
+    fixes = valid_points.select(F.col("source_file").alias("file"), *fix).distinct().checkpoint()
+    sizes = fixes.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    shared = fixes.join(fixes.groupBy(*fix).agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1"), fix)
+    # Fixes of no other file are the rarest; what they leave of the set comes from the shared ones.
+    known = shared.groupBy("file").agg(F.count(F.lit(1)).alias("n_known")).join(sizes, "file").withColumn(
+        "missing", F.col("n") - F.ceil(F.col("n") * min_overlap - 1e-9)).filter("n - n_known <= missing")
+    known = known.select("file", "n", (F.col("missing") + 1 - (F.col("n") - F.col("n_known"))).alias("probes"))
+    rarest = F.row_number().over(Window.partitionBy("file").orderBy("holders", *fix))
+    probes = shared.join(known, "file").withColumn("rank", rarest).filter("rank <= probes").select("file", "n", *fix)
+    holders = shared.join(sizes, "file").select(F.col("file").alias("other"), F.col("n").alias("n_other"), *fix)
+    pairs = probes.join(holders, fix).filter("n < n_other OR (n = n_other AND file < other)").select("file", "n", "other", "n_other").distinct()
+    found = (
+        pairs.join(shared.select("file", *fix), "file").join(shared.select(F.col("file").alias("other"), *fix), ["other", *fix])
+        .groupBy("file", "n", "other", "n_other").agg(F.count(F.lit(1)).alias("n_shared")).filter(F.col("n_shared") >= F.col("n") * min_overlap - 1e-9))
+    first = F.col("file") < F.col("other")
+    return found.select(
+        F.least("file", "other").alias("file_a"), F.greatest("file", "other").alias("file_b"),
+        F.when(first, F.col("n")).otherwise(F.col("n_other")).alias("n_fixes_a"), F.when(first, F.col("n_other")).otherwise(F.col("n")).alias("n_fixes_b"),
+        "n_shared", (F.col("n_shared") / F.col("n")).alias("overlap"))

@@ -38,7 +38,7 @@ def classify_trip_complexity(
     )
 
 
-def trip_intervals(trips: DataFrame) -> DataFrame:
+def trip_intervals(trips: DataFrame, extra_cols: Sequence[str] = ("Main_Mode_std", "trip_complexity")) -> DataFrame:
     """Declared start and end of each labelled trip as TIMESTAMP_NTZ.
 
     ``start_ts`` is ``Date_O || ' ' || Time_O`` and ``end_ts`` the same from
@@ -49,6 +49,6 @@ def trip_intervals(trips: DataFrame) -> DataFrame:
     start = strict_timestamp(F.concat(F.col("Date_O"), F.lit(" "), F.col("Time_O")))
     end = strict_timestamp(F.concat(F.col("Date_D"), F.lit(" "), F.col("Time_D")))
     return trips.select(
-        "ID", "KEY", "Main_Mode_std", "trip_complexity",
+        "ID", "KEY", *extra_cols,
         start.alias("start_ts"), end.alias("end_ts"),
     ).filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())

@@ -17,7 +17,9 @@ from tracecarbon.operators import (
     distribution,
     emissions,
     mode_model,
+    movements,
     places,
+    population,
     quality,
     reports,
     survey,
@@ -475,3 +477,60 @@ def trip_mode_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Which main-mode categories the GPS classifier confuses, on held-out persons."""
     pl = _pipeline(spark, folder)
     return mode_model.confusion_matrix(mode_model.mode_from_gps(pl.gps_with_trip, pl.trip_emissions))
+
+
+# Traces beside the diary ------------------------------------------------------
+
+def _placed_stays(valid_points: DataFrame) -> DataFrame:
+    # Read several times by the queries below.
+    return places.placed_stays(places.stay_points(valid_points)).checkpoint()
+
+
+def stay_purpose_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's declared purpose against the stay and the place where it ends."""
+    pl = _pipeline(spark, folder)
+    trips = trips_ops.trip_intervals(pl.trips_complexity, extra_cols=("Purpose",)).filter("Purpose IS NOT NULL")
+    return movements.stay_purpose_match(trips, _placed_stays(pl.valid_points))
+
+
+def movements_against_diary(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements between places of retained persons, with the declared trips they overlap."""
+    pl = _pipeline(spark, folder)
+    fixes = pl.valid_points.join(pl.cohort_ids, "ID", "left_semi").select("ID", "local_ts", "lat", "lon").distinct().checkpoint()
+    return movements.movements_against_diary(fixes, _placed_stays(fixes), pl.trip_intervals)
+
+
+def gps_jump_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance and CO2 of each matched trip before and after removing GPS jumps."""
+    return movements.gps_jump_repair(_pipeline(spark, folder).gps_with_trip)
+
+
+def person_week_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, CO2 and observed days per retained person and calendar week."""
+    pl = _pipeline(spark, folder)
+    return movements.person_week_windows(pl.segments, pl.valid_points, pl.cohort_ids)
+
+
+def publishable_presence_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence map in which every cell shown holds at least five persons."""
+    return movements.publishable_presence_map(_pipeline(spark, folder).valid_points)
+
+
+def copied_trace_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace files that hold at least half of another file's fixes."""
+    return points_ops.copied_trace_files(_pipeline(spark, folder).valid_points)
+
+
+# Everyone surveyed ------------------------------------------------------------
+
+def calibrated_person_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of tracked persons, fitted to the traits of everyone surveyed."""
+    return population.calibrated_person_weights(people_table(spark, folder))
+
+
+def emissions_for_untracked_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly CO2 of every surveyed person, estimated from survey answers and declared trips."""
+    pl = _pipeline(spark, folder)
+    traced = pl.valid_points.select("ID").distinct()
+    observed = _written(spark, folder, "individuals_with_co2").join(traced, "ID", "left_semi").select("ID", "co2_kg_per_week")
+    return population.emissions_for_untracked_persons(pl.inputs.people, pl.inputs.trips, observed)

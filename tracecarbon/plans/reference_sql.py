@@ -447,6 +447,60 @@ FROM r WHERE k = 1"""
 # Survey column quality -------------------------------------------------------
 
 # Columns of the two raw survey tables, in table order.
+PERSON_WEEK_WINDOWS = """
+SELECT v.ID, v.week_start, v.n_observed_days, coalesce(s.n_segments, 0) AS n_segments, coalesce(s.n_trips, 0) AS n_trips,
+       coalesce(s.distance_km, 0) AS distance_km, coalesce(s.co2_g, 0) AS co2_g,
+       coalesce(s.co2_g, 0) / 1000 / v.n_observed_days AS co2_kg_per_observed_day
+FROM (SELECT ID, CAST(date_trunc('week', local_ts) AS DATE) AS week_start, count(DISTINCT CAST(local_ts AS DATE)) AS n_observed_days
+      FROM valid_points WHERE ID IN (SELECT ID FROM cohort) GROUP BY ALL) v
+LEFT JOIN (SELECT ID, CAST(date_trunc('week', local_ts) AS DATE) AS week_start, count(*) AS n_segments,
+                  count(DISTINCT tripkey) AS n_trips, sum(distance_km) AS distance_km, sum(co2_g) AS co2_g
+           FROM segments GROUP BY ALL) s ON v.ID = s.ID AND v.week_start = s.week_start"""
+
+COPIED_TRACE_FILES = """
+SELECT a.source_file AS file_a, b.source_file AS file_b, any_value(na.n) AS n_fixes_a, any_value(nb.n) AS n_fixes_b,
+       count(*) AS n_shared, count(*) / least(any_value(na.n), any_value(nb.n)) AS overlap
+FROM (SELECT DISTINCT source_file, local_ts, lat, lon FROM valid_points) a
+JOIN (SELECT DISTINCT source_file, local_ts, lat, lon FROM valid_points) b
+  ON a.local_ts = b.local_ts AND a.lat = b.lat AND a.lon = b.lon AND a.source_file < b.source_file
+JOIN (SELECT source_file, count(DISTINCT (local_ts, lat, lon)) AS n FROM valid_points GROUP BY ALL) na ON na.source_file = a.source_file
+JOIN (SELECT source_file, count(DISTINCT (local_ts, lat, lon)) AS n FROM valid_points GROUP BY ALL) nb ON nb.source_file = b.source_file
+GROUP BY a.source_file, b.source_file
+HAVING count(*) >= 0.5 * least(any_value(na.n), any_value(nb.n))"""
+
+
+def _km(a: str, b: str) -> str:
+    """Great-circle distance between the points named ``a`` and ``b``."""
+    h = (f"(pow(sin(radians(({b}.lat - {a}.lat) / 2)), 2)"
+         f" + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians(({b}.lon - {a}.lon) / 2)), 2))")
+    h = f"(CASE WHEN {h} > 1 THEN 1 ELSE {h} END)"  # least() would make 1 of NULL
+    return f"2 * 6371.0 * atan2(sqrt({h}), sqrt(1 - {h}))"
+
+
+def _kmh(a: str, b: str) -> str:
+    return f"{_km(a, b)} * 3600 / greatest(1, date_diff('second', {a}.local_ts, {b}.local_ts))"
+
+
+GPS_JUMP_REPAIR = f"""
+SELECT r.ID, r.tripkey, r.Main_Mode_std, r.n_jumps, r.raw_km, k.repaired_km,
+       r.raw_km * coalesce(f.factor, 0) AS raw_co2_g, k.repaired_km * coalesce(f.factor, 0) AS repaired_co2_g
+FROM (SELECT ID, tripkey, Main_Mode_std, CAST(count(*) FILTER (WHERE jump) AS BIGINT) AS n_jumps, coalesce(sum({_km('p', 'c')}), 0) AS raw_km
+      FROM (SELECT *, coalesce({_kmh('p', 'c')} > 300 AND {_kmh('c', 'n')} > 300 AND NOT {_kmh('p', 'n')} > 300, false) AS jump
+            FROM (SELECT ID, tripkey, Main_Mode_std, c, lag(c) OVER w AS p, lead(c) OVER w AS n
+                  FROM (SELECT DISTINCT ID, tripkey, Main_Mode_std, {{'local_ts': local_ts, 'lat': lat, 'lon': lon}} AS c
+                        FROM gps_with_trip WHERE tripkey IS NOT NULL)
+                  WINDOW w AS (PARTITION BY ID, tripkey, Main_Mode_std ORDER BY c))) GROUP BY ALL) r
+JOIN (SELECT ID, tripkey, Main_Mode_std, coalesce(sum({_km('p', 'c')}), 0) AS repaired_km
+      FROM (SELECT ID, tripkey, Main_Mode_std, c, lag(c) OVER (PARTITION BY ID, tripkey, Main_Mode_std ORDER BY c) AS p
+            FROM (SELECT *, coalesce({_kmh('p', 'c')} > 300 AND {_kmh('c', 'n')} > 300 AND NOT {_kmh('p', 'n')} > 300, false) AS jump
+                  FROM (SELECT ID, tripkey, Main_Mode_std, c, lag(c) OVER w AS p, lead(c) OVER w AS n
+                        FROM (SELECT DISTINCT ID, tripkey, Main_Mode_std, {{'local_ts': local_ts, 'lat': lat, 'lon': lon}} AS c
+                              FROM gps_with_trip WHERE tripkey IS NOT NULL)
+                        WINDOW w AS (PARTITION BY ID, tripkey, Main_Mode_std ORDER BY c)))
+            WHERE NOT jump) GROUP BY ALL) k
+  ON r.ID = k.ID AND r.tripkey = k.tripkey AND r.Main_Mode_std IS NOT DISTINCT FROM k.Main_Mode_std
+LEFT JOIN factor_map f ON f.category = r.Main_Mode_std"""
+
 PERSON_COLUMNS = ("ID", "GPS_RECORD", "AGE", "SEX", "NB_CAR", "NBPERS_HOUSE", "WEIGHT_INDIV",
                   "DRIVING_LICENCE", "NAVIGO_SUB", "OCCUPATION", "HOME_AREA", "NOTES")
 TRIP_COLUMNS = ("ID", "KEY", "ID_Trip_Days", "Main_Mode", "Mode_1", "Mode_2", "Mode_3", "Mode_4", "Mode_5",
