@@ -7,11 +7,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tracecarbon.llm.alignment import edit_distance
-from tracecarbon.llm.order_minhash import near_duplicates, order_minhash, within_reach, word_profiles
+from tracecarbon.llm.order_minhash import _least_edits, near_duplicates, order_minhash, within_reach, word_profiles
 
 
 def plain_distance(a, b):
@@ -76,7 +77,7 @@ def test_all_pairs_of_a_bucket_are_compared(spark):
         texts += [" ".join(common + tail) for tail in (prose(30), own, own[:-1] + prose(1))]
     keys = order_minhash(pa.array(texts), 5, 1, 1, 0)[3][:, 0]
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(
-        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), picks=1, tables=1).collect()}
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), picks=1, miss=0.9).collect()}
     together = [i for i in range(0, 90, 3) if keys[i] == keys[i + 1] == keys[i + 2]]
     assert len(together) > 10
     assert all((got[i], got[i + 1], got[i + 2]) == (i, i + 1, i + 1) for i in together)
@@ -85,12 +86,30 @@ def test_all_pairs_of_a_bucket_are_compared(spark):
 @settings(max_examples=200, deadline=None)
 @given(short_words, short_words)
 def test_word_counts_rule_out_no_similar_pair(a, b):
-    profiles, n = word_profiles(pa.array([" ".join(map(str, t)) for t in (a, b)])), np.array([len(a), len(b)])
+    (profiles, marks), n = word_profiles(pa.array([" ".join(map(str, t)) for t in (a, b)])), np.array([len(a), len(b)])
     if plain_distance(a, b) <= 0.2 * max(n) + 1e-9:
-        assert within_reach(profiles[:1], profiles[1:], n[:1], n[1:], 0.8).all()
+        filled = marks.astype(np.float32)
+        assert _least_edits(profiles[0], profiles[1]) <= 0.2 * max(n) + 1e-9
+        assert within_reach(filled[:1], filled[1:], n[:1], n[1:], 0.8)[0].tolist() == [0]
 
 
 def test_no_duplicates_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
     assert {(r["doc_id"], r["class_id"]) for r in near_duplicates(df).collect()} == {(1, 1), (2, 2)}
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_words", [20, 50, 95, 200])
+def test_recall_at_the_threshold(spark, n_words):
+    # Made-up pairs in which one word in five differs, at random places.
+    rng = random.Random(n_words)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    docs = []
+    for _ in range(300):
+        text = [word() for _ in range(n_words)]
+        changed = set(rng.sample(range(n_words), n_words // 5))
+        docs += [text, [word() if i in changed else w for i, w in enumerate(text)]]
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(df).collect()}
+    assert all(c in (i, i - 1) and (c == i or i % 2) for i, c in got.items())
+    assert sum(got[i + 1] == i for i in range(0, 600, 2)) / 300 >= 0.9

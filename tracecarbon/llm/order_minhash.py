@@ -14,19 +14,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecarbon.llm.alignment import edit_similarity
 from tracecarbon.llm.words import hash_words, mix, ngram_hashes, slices, text_bytes
 from tracecarbon.operators.graph import connected_components
-from tracecarbon.sources.files import written_table
+from tracecarbon.sources.files import discard_table, written_table
 
-SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,keys:array<bigint>,profile:binary>"
-#: Word counts of a text by the lowest bits of the words' hashes.
-PROFILE_BINS = 64
+SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,length:int,split:int,keys:array<bigint>,profile:binary,filled:binary>"
+#: Word counts of a text by the lowest bits of the words' hashes; more bins where only filled ones are marked.
+PROFILE_BINS, MARK_BINS = 512, 2048
+#: Texts below so many words have too few runs of ``k`` words left after edits: theirs are shorter.
+SHORT_TEXT, SHORT_K = 100, 3
 #: Members of a large bucket that are compared with each other at once.
-BLOCK = 512
+BLOCK = 2048
 
 
 def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -85,29 +87,46 @@ def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
     return counts.astype(np.int32), *whole.view(np.int64), keys
 
 
-def word_profiles(texts: pa.Array) -> np.ndarray:
-    """Number of words of each text in every bin, at most 255."""
+def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text in every bin, at most 255, and which of more bins hold any."""
     words = hash_words(*text_bytes(texts))
     place = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    bins = (words.hashes & np.uint64(PROFILE_BINS - 1)).astype(np.int64)
-    return np.minimum(np.bincount(place * PROFILE_BINS + bins, minlength=len(texts) * PROFILE_BINS), 255
-                      ).astype(np.uint8).reshape(-1, PROFILE_BINS)
+    counts = np.bincount(place * PROFILE_BINS + (words.hashes & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=len(texts) * PROFILE_BINS)
+    marks = np.zeros(len(texts) * MARK_BINS, bool)
+    marks[place * MARK_BINS + (words.hashes & np.uint64(MARK_BINS - 1)).astype(np.int64)] = True
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE_BINS), marks.reshape(-1, MARK_BINS)
 
 
-def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> np.ndarray:
-    """Which texts of ``a`` and ``b`` (profiles and word counts) may be ``least`` similar, as a matrix.
+def _least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Edits that the word counts of paired rows call for; one takes away one word and adds one at most."""
+    change = a.astype(np.int16) - b.astype(np.int16)
+    return (np.abs(change).sum(axis=-1) + np.abs(change.sum(axis=-1))) // 2
 
-    An edit takes away one word and adds one at most, so no similar pair is left out.
+
+def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all texts of ``a`` and ``b`` (filled bins and word counts) that may be ``least`` similar to each other.
+
+    An edit empties one bin at most, so similar texts have nearly all their
+    filled bins in common; a matrix product counts these for all pairs.
     """
-    most = ((1 - least) * np.maximum(n_a[:, None], n_b) + 1e-9).astype(np.int64)
-    out = np.abs(n_a[:, None] - n_b) <= most
-    b = b.astype(np.int16)
-    for i, own in enumerate(a.astype(np.int16)):
-        near = np.flatnonzero(out[i])
-        change = own - b[near]
-        total, rest = np.abs(change).sum(axis=1), np.abs(change.sum(axis=1))
-        out[i, near] = (total + rest) // 2 <= most[i, near]
-    return out
+    most = np.float32(1 - least) * np.maximum(n_a[:, None], n_b).astype(np.float32) + np.float32(0.01)
+    need = np.maximum(a.sum(1)[:, None], b.sum(1)) - most
+    return np.nonzero((a @ b.T >= need) & (np.abs(n_a[:, None] - n_b) <= most))
+
+
+def _profiles(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PROFILE_BINS)
+
+
+def _may_be_similar(least: float):
+    """Column function: whether word counts leave room for the similarity."""
+
+    @F.arrow_udf("boolean")
+    def test(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        most = ((1 - least) * np.maximum(n_a.to_numpy(), n_b.to_numpy()) + 1e-9).astype(np.int64)
+        return pa.array(_least_edits(_profiles(a), _profiles(b)) <= most)
+
+    return test
 
 
 def _pair_finder(least: float):
@@ -119,14 +138,16 @@ def _pair_finder(least: float):
         values = members.flatten()
         n, asks = (values.field(c).to_numpy(zero_copy_only=False) for c in ("n_words", "asks"))
         groups = values.field("component").dictionary_encode().indices.to_numpy()
-        profiles = np.frombuffer(b"".join(values.field("profile").to_pylist()), np.uint8).reshape(-1, PROFILE_BINS)
+        bits = np.frombuffer(b"".join(values.field("filled").to_pylist()), np.uint8).reshape(-1, MARK_BINS // 8)
         sizes, firsts, seconds = [], [], []
         end = 0
         for size in members.value_lengths().to_pylist():
             at, end = end, end + size
             own, other = at + np.flatnonzero(asks[at:end]), at + np.flatnonzero(~asks[at:end])
-            near = within_reach(profiles[own], profiles[other], n[own], n[other], least) & (groups[own][:, None] != groups[other])
-            x, y = np.nonzero(near)
+            filled = np.unpackbits(bits[at:end], axis=1).astype(np.float32)
+            x, y = within_reach(filled[own - at], filled[other - at], n[own], n[other], least)
+            apart = groups[own][x] != groups[other][y]
+            x, y = x[apart], y[apart]
             sizes.append(len(x))
             firsts.append(own[x] - at)
             seconds.append(other[y] - at)
@@ -151,7 +172,7 @@ def remaining_pairs(placed: DataFrame, profiles: DataFrame, least: float) -> Dat
     member = placed.join(buckets, "key").join(profiles, "id")
     turn = F.xxhash64("id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["key", "x", "y", F.struct("id", "component", "n_words", "profile", "asks").alias("member")]
+    columns = ["key", "x", "y", F.struct("id", "component", "n_words", "filled", "asks").alias("member")]
     asking = (member.filter("component != largest").withColumn("x", F.pmod(turn, "ask_blocks").cast("int"))
               .withColumn("y", every("blocks")).withColumn("asks", F.lit(True)).select(*columns))
     asked = (member.withColumn("y", F.pmod(turn, "blocks").cast("int"))
@@ -164,16 +185,50 @@ def remaining_pairs(placed: DataFrame, profiles: DataFrame, least: float) -> Dat
     )
 
 
-def _sketcher(k: int, picks: int, tables: int, seed: int):
+def table_count(min_similarity: float, k: int, picks: int, miss: float) -> int:
+    """Tables in which two long texts at ``min_similarity`` share no key with probability ``miss`` at most."""
+    equal = min_similarity**k  # runs without an edit
+    same = (equal / (2 - equal)) ** picks
+    return max(1, math.ceil(math.log(miss) / math.log1p(-same))) if same < 1 else 1
+
+
+def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float):
+    """Column function: word count, hashes, length class, keys and profile of a text.
+
+    Similar texts are in the same length class or in neighbouring ones, and
+    meet in the lower class's successor or in the class itself.  The keys of
+    short texts come from shorter runs.  At the border between both, the first
+    ``split`` keys hold for a text's own class and the others for the next.
+    """
+    step = -math.log(min_similarity) if min_similarity < 1 else 1e-9
+    last_short = int(math.log(SHORT_TEXT) / step)
+
+    def parts(texts: pa.Array) -> dict[str, list]:
+        counts, h1, h2, keys = order_minhash(texts, k, picks, tables, seed)
+        length = (np.log(np.maximum(counts, 1)) / step).astype(np.int32)
+        keys = list(keys)
+        short = np.flatnonzero(length <= last_short)
+        split = np.where(length == last_short, tables, 0).astype(np.int32)
+        if len(short) and k > SHORT_K:
+            own = order_minhash(texts.take(pa.array(short)), SHORT_K, picks, tables, seed + 1)[3]
+            for i, row in zip(short.tolist(), own):
+                keys[i] = np.append(row, keys[i]) if split[i] else row
+        else:
+            split[:] = 0
+        profiles, marks = word_profiles(texts)
+        return {"n_words": counts, "h1": h1, "h2": h2, "length": length, "split": split, "keys": keys,
+                "profile": [row.tobytes() for row in profiles], "filled": [row.tobytes() for row in np.packbits(marks, axis=1)]}
+
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        parts = [order_minhash(part, k, picks, tables, seed) for part in slices(texts, 1 << 20)]
-        n, h1, h2, keys = (np.concatenate(x) for x in zip(*parts))
-        offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * tables)
-        profiles = [row.tobytes() for part in slices(texts, 1 << 20) for row in word_profiles(part)]
-        return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(h1), pa.array(h2), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())), pa.array(profiles, pa.binary())],
-            ["n_words", "h1", "h2", "keys", "profile"])
+        rows = [parts(part) for part in slices(texts, 1 << 20)]
+        flat = {c: np.concatenate([r[c] for r in rows]) for c in ("n_words", "h1", "h2", "length", "split")}
+        keys = [row for r in rows for row in r["keys"]]
+        ends = np.append(0, np.cumsum([len(row) for row in keys])).astype(np.int32)
+        columns = {c: pa.array(v) for c, v in flat.items()}
+        columns["keys"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))
+        columns |= {c: pa.array([row for r in rows for row in r[c]], pa.binary()) for c in ("profile", "filled")}
+        return pa.StructArray.from_arrays([*columns.values()], [*columns])
 
     return sketch
 
@@ -193,8 +248,18 @@ def _similarity(least: float):
     return similarity
 
 
+def open_buckets(placed: DataFrame) -> DataFrame:
+    """Rows ``key, id, n_words, component`` of buckets that span several groups, with a ``pivot`` from the largest one."""
+    bucket = Window.partitionBy("key")
+    rank = F.struct((-F.col("size")).alias("rank"), "component", "id", "n_words")
+    return (
+        placed.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key", "component")))
+        .withColumns({"pivot": F.min(rank).over(bucket), "low": F.min("component").over(bucket), "high": F.max("component").over(bucket)})
+        .filter("low < high").select("key", "id", "n_words", "component", "pivot"))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
-                    min_similarity: float = 0.8, picks: int = 2, tables: int = 64, seed: int = 0) -> DataFrame:
+                    min_similarity: float = 0.8, picks: int = 2, miss: float = 0.02, seed: int = 0) -> DataFrame:
     """Group documents whose words are at least ``min_similarity`` edit-similar.
 
     Returns ``id_col``, ``class_id`` (the smallest id of the group) and
@@ -203,82 +268,92 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     case and punctuation do not count.  Groups are connected: a link between
     any two members joins their groups.
 
+    The number of hash tables follows from ``miss``, the chance that two long
+    texts right at ``min_similarity``, with edits anywhere, are never compared.
+    More similar texts are missed far less often.
+
     Texts with equal words are compared once.  At first every document is
-    compared with the smallest id that it meets in a bucket of candidates.
-    Buckets that still span several groups then take a pivot from their largest
-    group, with which the members of all other groups are compared, and another
-    one in every round.  Once pivots find few links, all remaining pairs between
-    groups of a bucket are compared, except those whose word counts alone rule
-    out the similarity.  NULL, empty and wordless texts, and rows
+    compared with one pivot that it meets in a bucket of candidates.  Buckets
+    that still span several groups then take a pivot from their largest group,
+    with which the members of all other groups are compared, and another one in
+    every round.  Once pivots find few links, all remaining pairs between
+    groups of a bucket are compared.  Only pairs whose word counts leave room
+    for the similarity are aligned.  NULL, empty and wordless texts, and rows
     without an id, stay alone and are kept.  Rows that share an id count as
     one document.
     """
     names = F.col(id_col)
+    tables = table_count(min_similarity, k, picks, miss)
     sketches = written_table(
-        documents.select(names.alias("id"), _sketcher(k, picks, tables, seed)(F.col(text_col)).alias("s"))
+        documents.select(names.alias("id"), _sketcher(k, picks, tables, seed, min_similarity)(F.col(text_col)).alias("s"))
         .select("id", "s.*"), "order-minhash")
     worded = sketches.filter("id IS NOT NULL AND (h1 != 0 OR h2 != 0)")
     classes = written_table(worded.groupBy("h1", "h2").agg(F.min("id").alias("rep")), "equal-texts")
     first = worded.join(classes, (worded.id == classes.rep) & (worded.h1 == classes.h1) & (worded.h2 == classes.h2), "left_semi")
-    keyed = first.select("id", "n_words", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keyed.groupBy("key").count().filter("count > 1").select("key")
-    # Similar documents differ little in length: they share one of two neighbouring length classes.
-    length = F.floor(F.log("n_words") / -math.log(min_similarity)) if min_similarity < 1 else F.col("n_words")
-    buckets = written_table(
-        keyed.join(shared, "key").withColumn("length", F.explode(F.array(length, length + 1)))
-        .select("id", "n_words", F.xxhash64("key", "length").alias("key")), "candidate-buckets")
-    texts = written_table(
-        documents.select(names.alias("id"), F.col(text_col).alias("text"))
-        .join(buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
+    both = F.array(F.col("length"), F.col("length") + 1)
+    lengths = F.when(F.col("split") == 0, both).when(F.col("at") < F.col("split"), F.slice(both, 1, 1)).otherwise(F.slice(both, 2, 1))
+    placed = (
+        first.select("id", "n_words", "length", "split", F.posexplode("keys").alias("at", "key"))
+        .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("holders > 1")
+        .select("id", "n_words", "key", F.explode(lengths).alias("length"))
+        .select("id", "n_words", F.xxhash64("key", "length").alias("key"), F.col("id").alias("component")))
+    placed = written_table(open_buckets(placed), "open-buckets")
+    members = placed.select("id").distinct()
+    profiles = written_table(sketches.select("id", "n_words", "profile", "filled").join(members, "id", "left_semi").dropDuplicates(["id"]), "word-profiles")
+    texts = written_table(documents.select(names.alias("id"), F.col(text_col).alias("text")).join(members, "id", "left_semi"), "candidate-texts")
+
+    def side(table: DataFrame, end: str) -> DataFrame:
+        return table.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in table.columns))
 
     def compare(pairs: DataFrame) -> DataFrame:
+        counts = profiles.drop("filled")
+        pairs = pairs.join(side(counts, "a"), "a").join(side(counts, "b"), "b").filter(
+            _may_be_similar(min_similarity)("profile_a", "profile_b", "n_words_a", "n_words_b")).select("a", "b")
         return written_table(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")), "compared-pairs")
+            pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
+            .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")).filter("similarity IS NOT NULL"), "similar-pairs")
 
-    def join_groups(compared: DataFrame, groups: DataFrame | None) -> DataFrame:
-        links = compared.filter("similarity IS NOT NULL").select("a", "b")
+    def join_groups(found: DataFrame, groups: DataFrame | None) -> DataFrame:
+        links = found.select("a", "b")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b")))
-        return written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
+        joined = written_table(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "near-groups")
+        for table in (found, groups):
+            if table is not None:
+                discard_table(table)
+        return joined
 
-    placed = buckets.withColumn("component", F.col("id"))
     tested = groups = None
     while True:
         # The pivot comes from the bucket's largest group, so that only the members outside it are compared.
-        pivots = (
-            placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "n_words")).alias("member"))
-            .groupBy("key").agg(
-                F.min(F.struct((-F.col("size")).alias("rank"), "component", "member.id", "member.n_words")).alias("p"),
-                F.count(F.lit(1)).alias("groups"))
-            .filter("groups > 1").select("key", "p"))
-        pairs = placed.join(pivots, "key").filter("component != p.component").filter(
-            F.least("n_words", "p.n_words") >= F.greatest("n_words", "p.n_words") * min_similarity - 1e-6)
+        pairs = placed.filter("component != pivot.component").filter(
+            F.least("n_words", "pivot.n_words") >= F.greatest("n_words", "pivot.n_words") * min_similarity - 1e-6)
         if tested is None:  # most members of a group meet its first document somewhere: try that one alone
-            pairs = pairs.groupBy("id").agg(F.min("p.id").alias("p")).select(F.col("p").alias("a"), F.col("id").alias("b"))
+            pairs = pairs.groupBy("id").agg(F.min("pivot.id").alias("p")).select(F.least("p", "id").alias("a"), F.greatest("id", "p").alias("b")).distinct()
         else:
-            pairs = pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct().join(
+            pairs = pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().join(
                 tested, ["a", "b"], "left_anti")
-        compared = compare(pairs)
-        found = compared.filter("similarity IS NOT NULL").count()
-        if tested is not None:  # these pivots have met their whole bucket
-            placed = placed.join(pivots.select("key", "p.id"), ["key", "id"], "left_anti")
-        tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        groups = join_groups(compared, groups)
+        pairs = written_table(pairs, "pivot-pairs")
+        found = compare(pairs)
+        few = found.count() * 100 <= pairs.count()
+        left = placed if tested is None else placed.filter("id != pivot.id")  # these pivots have met their whole bucket
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        groups = join_groups(found, groups)
+        left = left.select("key", "id", "n_words").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         # Buckets within one group have nothing left to find.
-        placed = placed.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        spanning = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        placed = written_table(placed.join(spanning.select("key"), "key", "left_semi"), "open-buckets")
-        if found * 100 <= compared.count():  # pivots hardly find links any more: compare all that is left at once
+        still_open = written_table(open_buckets(left), "open-buckets")
+        discard_table(placed)
+        placed = still_open
+        if few:  # pivots hardly find links any more: compare all that is left at once
             break
-    profiles = sketches.select("id", "profile").distinct()
-    compared = compare(remaining_pairs(placed, profiles, min_similarity).join(tested, ["a", "b"], "left_anti"))
-    groups = join_groups(compared, groups)
+    rest = remaining_pairs(placed.drop("pivot"), profiles.select("id", "filled"), min_similarity).join(tested, ["a", "b"], "left_anti")
+    groups = join_groups(compare(rest), groups)
 
-    classes = written_table(
+    near = written_table(
         classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
         .select("h1", "h2", F.coalesce("component", "rep").alias("rep")), "near-classes")
-    return sketches.select("id", "h1", "h2").join(classes, ["h1", "h2"], "left").select(
+    for table in (placed, profiles, texts, classes, groups):
+        discard_table(table)
+    return sketches.select("id", "h1", "h2").join(near, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("class_id"),
     ).withColumn("kept", F.coalesce(names == F.col("class_id"), F.lit(True)))
