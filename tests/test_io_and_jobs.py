@@ -167,3 +167,13 @@ def test_traces_are_scanned_once(spark, sf0001):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert final.count("LATITUDE:double") == 1, query.__name__
+
+
+def test_replaced_tables_are_deleted(spark):
+    old = files.written_table(spark.range(5).toDF("n"), "old")
+    new = files.written_table(old.selectExpr("n + 1 AS n"), "new")
+    (path,) = {os.path.dirname(f.removeprefix("file:")) for f in old.inputFiles()}
+    files.discard_table(old)
+    assert not os.path.exists(path) and new.count() == 5
+    with pytest.raises(KeyError):
+        files.discard_table(spark.range(1))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -251,6 +252,10 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_work_dir(spark)}/tracecarbon/{job_name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that this process made for its intermediate tables.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def written_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared folder and read it back.
 
@@ -259,4 +264,13 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[table] = path
+    return table
+
+
+def discard_table(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`written_table` returned and nothing reads any more."""
+    path = _made.pop(table)
+    folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
