@@ -178,7 +178,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     At most ``max_documents`` labelled rows are used, chosen by a hash of the
     id; the model's size is bounded by them.  Only texts and labels enter the
-    model.  Equal texts count once.  Each half of the sample is scored with
+    model.  Equal texts count once, as toxic if any of their labels says so.  Each half of the sample is scored with
     the counts of the other half to fit the calibration.  Rows with a NULL id
     or label are left out; without labels of both classes every document gets
     the share of toxic labels as its score.
@@ -190,7 +190,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     )
     sample = written_table(
         documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(chosen), "_id").dropDuplicates(["text"])
+        .join(F.broadcast(chosen), "_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
         .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")), "toxicity-sample")
     halves = _count_keys(sample)
     whole = halves.pop(2)
@@ -206,7 +206,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                     for _, n, segments in _evidence(pa.array([text.as_py()], pa.string()), shared.value[half], tables[half])]
             yield pa.RecordBatch.from_arrays(
                 [batch[1], pa.array([n for n, _ in rows], pa.int64()),
-                 pa.array([sorted(s, reverse=True)[:100] for _, s in rows], pa.list_(pa.float64()))], ["toxic", "n", "segments"])
+                 pa.array([sorted(s, reverse=True) for _, s in rows], pa.list_(pa.float64()))], ["toxic", "n", "segments"])
 
     rows = sample.mapInArrow(score, "toxic int, n long, segments array<double>").collect()
     clean = [(n, s[0]) for toxic, n, s in rows if s and not toxic]
