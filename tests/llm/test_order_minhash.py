@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tracecarbon.llm.alignment import edit_distance
-from tracecarbon.llm.order_minhash import _least_edits, near_duplicates, order_minhash, within_reach, word_profiles
+from tracecarbon.llm.order_minhash import filled_bins, near_duplicates, order_minhash, within_reach
 
 
 def plain_distance(a, b):
@@ -86,10 +86,9 @@ def test_all_pairs_of_a_bucket_are_compared(spark):
 @settings(max_examples=200, deadline=None)
 @given(short_words, short_words)
 def test_word_counts_rule_out_no_similar_pair(a, b):
-    (profiles, marks), n = word_profiles(pa.array([" ".join(map(str, t)) for t in (a, b)])), np.array([len(a), len(b)])
+    bits, n = filled_bins(pa.array([" ".join(map(str, t)) for t in (a, b)])), np.array([len(a), len(b)])
     if plain_distance(a, b) <= 0.2 * max(n) + 1e-9:
-        filled = marks.astype(np.float32)
-        assert _least_edits(profiles[0], profiles[1]) <= 0.2 * max(n) + 1e-9
+        filled = np.unpackbits(bits, axis=1).astype(np.float32)
         assert within_reach(filled[:1], filled[1:], n[:1], n[1:], 0.8)[0].tolist() == [0]
 
 

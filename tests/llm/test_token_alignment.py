@@ -85,7 +85,7 @@ def test_groups_links_and_counts(spark):
         highest[b] = max(n, highest.get(b, 0))
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_links int").repartition(3)
     scored = ta.score_links(ta.align_tokens(df, ta.TokenizerPair.load(A_FILE, B_FILE)))
-    rows = {r["doc_id"]: r for r in scored.withColumn("digest", ta.groups_digest()).collect()}
+    rows = {r["doc_id"]: r for r in scored.collect()}
     assert len(rows) == len(TEXTS)
     for i, groups in enumerate(expected):
         r = rows[i]
@@ -95,7 +95,7 @@ def test_groups_links_and_counts(spark):
         assert (r["n_links"], r["count_sum"]) == (len(own), sum(own))
         assert r["n_best"] == sum(n == highest[b[-1]] for n, (_, b) in zip(own, groups))
         written = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-        assert r["digest"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
+        assert r["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
 
 
 def test_empty_table(spark):

@@ -22,9 +22,9 @@ from tracecarbon.llm.words import hash_words, mix, ngram_hashes, slices, text_by
 from tracecarbon.operators.graph import connected_components
 from tracecarbon.sources.files import discard_table, written_table
 
-SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,length:int,split:int,keys:array<bigint>,profile:binary,filled:binary>"
-#: Word counts of a text by the lowest bits of the words' hashes; more bins where only filled ones are marked.
-PROFILE_BINS, MARK_BINS = 512, 2048
+SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,length:int,split:int,keys:array<bigint>,filled:binary>"
+#: Bins that the words of a text fill, by the lowest bits of their hashes.
+BINS = 2048
 #: Texts below so many words have too few runs of ``k`` words left after edits: theirs are shorter.
 SHORT_TEXT, SHORT_K = 100, 3
 #: Members of a large bucket that are compared with each other at once.
@@ -87,20 +87,13 @@ def order_minhash(texts: pa.Array, k: int, picks: int, tables: int, seed: int
     return counts.astype(np.int32), *whole.view(np.int64), keys
 
 
-def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text in every bin, at most 255, and which of more bins hold any."""
+def filled_bins(texts: pa.Array) -> np.ndarray:
+    """Which bins the words of each text fill, packed into bits."""
     words = hash_words(*text_bytes(texts))
     place = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    counts = np.bincount(place * PROFILE_BINS + (words.hashes & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=len(texts) * PROFILE_BINS)
-    marks = np.zeros(len(texts) * MARK_BINS, bool)
-    marks[place * MARK_BINS + (words.hashes & np.uint64(MARK_BINS - 1)).astype(np.int64)] = True
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE_BINS), marks.reshape(-1, MARK_BINS)
-
-
-def _least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Edits that the word counts of paired rows call for; one takes away one word and adds one at most."""
-    change = a.astype(np.int16) - b.astype(np.int16)
-    return (np.abs(change).sum(axis=-1) + np.abs(change.sum(axis=-1))) // 2
+    filled = np.zeros(len(texts) * BINS, bool)
+    filled[place * BINS + (words.hashes & np.uint64(BINS - 1)).astype(np.int64)] = True
+    return np.packbits(filled.reshape(-1, BINS), axis=1)
 
 
 def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +107,18 @@ def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
     return np.nonzero((a @ b.T >= need) & (np.abs(n_a[:, None] - n_b) <= most))
 
 
-def _profiles(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PROFILE_BINS)
+def _bits(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS // 8)
 
 
 def _may_be_similar(least: float):
-    """Column function: whether word counts leave room for the similarity."""
+    """Column function: whether the filled bins of two texts leave room for the similarity."""
 
     @F.arrow_udf("boolean")
     def test(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
-        most = ((1 - least) * np.maximum(n_a.to_numpy(), n_b.to_numpy()) + 1e-9).astype(np.int64)
-        return pa.array(_least_edits(_profiles(a), _profiles(b)) <= most)
+        a, b, longer = _bits(a), _bits(b), np.maximum(n_a.to_numpy(), n_b.to_numpy())
+        missing = np.maximum(np.bitwise_count(a & ~b).sum(1), np.bitwise_count(b & ~a).sum(1))
+        return pa.array(missing <= (1 - least) * longer + 0.01)
 
     return test
 
@@ -138,7 +132,7 @@ def _pair_finder(least: float):
         values = members.flatten()
         n, asks = (values.field(c).to_numpy(zero_copy_only=False) for c in ("n_words", "asks"))
         groups = values.field("component").dictionary_encode().indices.to_numpy()
-        bits = np.frombuffer(b"".join(values.field("filled").to_pylist()), np.uint8).reshape(-1, MARK_BINS // 8)
+        bits = _bits(values.field("filled"))
         sizes, firsts, seconds = [], [], []
         end = 0
         for size in members.value_lengths().to_pylist():
@@ -193,7 +187,7 @@ def table_count(min_similarity: float, k: int, picks: int, miss: float) -> int:
 
 
 def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float):
-    """Column function: word count, hashes, length class, keys and profile of a text.
+    """Column function: word count, hashes, length class, keys and filled bins of a text.
 
     Similar texts are in the same length class or in neighbouring ones, and
     meet in the lower class's successor or in the class itself.  The keys of
@@ -215,9 +209,7 @@ def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float)
                 keys[i] = np.append(row, keys[i]) if split[i] else row
         else:
             split[:] = 0
-        profiles, marks = word_profiles(texts)
-        return {"n_words": counts, "h1": h1, "h2": h2, "length": length, "split": split, "keys": keys,
-                "profile": [row.tobytes() for row in profiles], "filled": [row.tobytes() for row in np.packbits(marks, axis=1)]}
+        return {"n_words": counts, "h1": h1, "h2": h2, "length": length, "split": split, "keys": keys, "filled": [row.tobytes() for row in filled_bins(texts)]}
 
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -227,7 +219,7 @@ def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float)
         ends = np.append(0, np.cumsum([len(row) for row in keys])).astype(np.int32)
         columns = {c: pa.array(v) for c, v in flat.items()}
         columns["keys"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))
-        columns |= {c: pa.array([row for r in rows for row in r[c]], pa.binary()) for c in ("profile", "filled")}
+        columns["filled"] = pa.array([row for r in rows for row in r["filled"]], pa.binary())
         return pa.StructArray.from_arrays([*columns.values()], [*columns])
 
     return sketch
@@ -259,7 +251,7 @@ def open_buckets(placed: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
-                    min_similarity: float = 0.8, picks: int = 2, miss: float = 0.02, seed: int = 0) -> DataFrame:
+                    min_similarity: float = 0.8, picks: int = 2, miss: float = 0.05, seed: int = 0) -> DataFrame:
     """Group documents whose words are at least ``min_similarity`` edit-similar.
 
     Returns ``id_col``, ``class_id`` (the smallest id of the group) and
@@ -277,7 +269,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     that still span several groups then take a pivot from their largest group,
     with which the members of all other groups are compared, and another one in
     every round.  Once pivots find few links, all remaining pairs between
-    groups of a bucket are compared.  Only pairs whose word counts leave room
+    groups of a bucket are compared.  Only pairs whose words leave room
     for the similarity are aligned.  NULL, empty and wordless texts, and rows
     without an id, stay alone and are kept.  Rows that share an id count as
     one document.
@@ -299,16 +291,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .select("id", "n_words", F.xxhash64("key", "length").alias("key"), F.col("id").alias("component")))
     placed = written_table(open_buckets(placed), "open-buckets")
     members = placed.select("id").distinct()
-    profiles = written_table(sketches.select("id", "n_words", "profile", "filled").join(members, "id", "left_semi").dropDuplicates(["id"]), "word-profiles")
+    profiles = written_table(sketches.select("id", "n_words", "filled").join(members, "id", "left_semi").dropDuplicates(["id"]), "word-profiles")
     texts = written_table(documents.select(names.alias("id"), F.col(text_col).alias("text")).join(members, "id", "left_semi"), "candidate-texts")
 
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in table.columns))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        counts = profiles.drop("filled")
-        pairs = pairs.join(side(counts, "a"), "a").join(side(counts, "b"), "b").filter(
-            _may_be_similar(min_similarity)("profile_a", "profile_b", "n_words_a", "n_words_b")).select("a", "b")
+        pairs = pairs.join(side(profiles, "a"), "a").join(side(profiles, "b"), "b").filter(
+            _may_be_similar(min_similarity)("filled_a", "filled_b", "n_words_a", "n_words_b")).select("a", "b")
         return written_table(
             pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
             .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")).filter("similarity IS NOT NULL"), "similar-pairs")

@@ -15,7 +15,7 @@ from tracecarbon.llm import bpe, line_dedup, order_minhash, passages, sharding,
 from tracecarbon.llm.decontamination import find_contamination
 from tracecarbon.llm.embedding_dedup import link_embeddings
 from tracecarbon.llm.nearest_vectors import nearest_vectors
-from tracecarbon.llm.token_alignment import TokenizerPair, align_tokens, groups_digest, score_links
+from tracecarbon.llm.token_alignment import TokenizerPair, align_tokens, score_links
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common their links are."""
     pair = TokenizerPair.load(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    scored = score_links(align_tokens(_table(spark, folder, "documents"), pair))
-    return scored.select(
-        "doc_id", *(F.size(c).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))),
-        "n_links", "n_best", "count_sum", groups_digest().alias("groups_sha256"))
+    aligned = align_tokens(_table(spark, folder, "documents"), pair)
+    counted = aligned.select("doc_id", *(F.size(c).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))),
+                             "groups_sha256", "links")
+    return score_links(counted).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -22,7 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecarbon.llm.bpe import PIECES, Encoder, Vocabulary
@@ -31,7 +31,7 @@ from tracecarbon.sources.files import written_table
 
 #: Merge steps of one piece.
 PIECE = 8192
-GROUPS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+ALIGNED = ("a_ids array<int>", "b_ids array<int>", "a_sizes array<int>", "b_sizes array<int>", "links array<bigint>", "groups_sha256 string")
 #: Longer runs of white space overflow the stack of the fast tokenizer.
 LONG_SPACE = regex.compile(r"\s{20000}")
 
@@ -146,7 +146,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def align_texts(texts: pa.Array, pair: TokenizerPair) -> dict[str, pa.Array]:
-    """Token ids of both tokenizers and the number of tokens of either in each group."""
+    """The columns of :func:`align_tokens` for some texts."""
     plain = [t or "" for t in texts.to_pylist()]
     data, offsets = text_bytes(texts)
     tokens = [pair.encode_a(" " + t) if t else np.zeros(0, np.int32) for t in plain], pair.encode_b(plain)
@@ -164,29 +164,24 @@ def align_texts(texts: pa.Array, pair: TokenizerPair) -> dict[str, pa.Array]:
     at, other = common_ends(*ends)
     order = np.argsort(at, kind="stable")
     at, other = at[order], other[order]
-    groups = np.diff(np.searchsorted(at, np.append(0, np.cumsum(counts[0]))))
-    return {"a_ids": _lists(a, counts[0]), "b_ids": _lists(b, counts[1]),
-            "a_sizes": _lists(np.diff(at, prepend=-1), groups), "b_sizes": _lists(np.diff(other, prepend=-1), groups)}
-
-
-def _linked(*columns: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Codes of the linked tokens, the last ones of every group, and how many each document has; some documents at a time.
-
-    A code holds the A id above its lower 32 bits and the B id in them.
-    """
-    for at in range(0, len(columns[0]), 256):
-        part = [c.slice(at, 256) for c in columns]
-        ids, other, size, other_size = (c.flatten().to_numpy(zero_copy_only=False) for c in part)
-        codes = ids[np.cumsum(size, dtype=np.int64) - 1].astype(np.int64) << 32 | other[np.cumsum(other_size, dtype=np.int64) - 1]
-        yield codes, part[2].value_lengths().to_numpy()
+    edges = np.searchsorted(at, np.append(0, np.cumsum(counts[0])))
+    groups = np.diff(edges)
+    a_sizes, b_sizes = np.diff(at, prepend=-1), np.diff(other, prepend=-1)
+    a_edges, b_edges = (np.append(0, np.cumsum(c)) for c in counts)
+    digests = [hashlib.sha256(write_groups(a[a_edges[i]: a_edges[i + 1]], b[b_edges[i]: b_edges[i + 1]], a_sizes[first:last], b_sizes[first:last])
+                              ).hexdigest() if last > first else "" for i, (first, last) in enumerate(zip(edges[:-1], edges[1:]))]
+    links = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(a[at].astype(np.int64) << 32 | b[other]))
+    return {"a_ids": _lists(a, counts[0]), "b_ids": _lists(b, counts[1]), "a_sizes": _lists(a_sizes, groups),
+            "b_sizes": _lists(b_sizes, groups), "links": links, "groups_sha256": pa.array(digests, pa.string())}
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        found = [np.unique(own, return_counts=True) for own, _ in _linked(*batch.columns)]
-        codes, place = np.unique(np.concatenate([codes, *(c for c, _ in found)]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, *(n for _, n in found)]), len(codes)).astype(np.int64)
+        for at in range(0, batch.num_rows, 1024):
+            own, times = np.unique(batch.column(0).slice(at, 1024).flatten().to_numpy(), return_counts=True)
+            codes, place = np.unique(np.append(codes, own), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, times), len(codes)).astype(np.int64)
     if len(codes):
         yield pa.record_batch({"link": codes, "count": counts})
 
@@ -195,9 +190,12 @@ def align_tokens(documents: DataFrame, pair: TokenizerPair, id_col: str = "doc_i
     """Tokens of every text under both tokenizers, and the groups in which they cover the same bytes.
 
     Returns ``id_col``, the token ids ``a_ids`` and ``b_ids``, and ``a_sizes``
-    and ``b_sizes``, which say how many tokens of either each group has.  NULL
-    and empty texts have no tokens; neither have texts that a tokenizer changes,
-    such as by normalising characters.  Other columns are ignored.
+    and ``b_sizes``, which say how many tokens of either each group has.
+    ``links`` holds the last tokens of every group, the A id above the lower 32
+    bits and the B id in them; ``groups_sha256`` is the hash of the groups as
+    :func:`write_groups` writes them, '' without tokens.  NULL and empty texts
+    have no tokens; neither have texts that a tokenizer changes, such as by
+    normalising characters.  Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(pair)
 
@@ -210,20 +208,20 @@ def align_tokens(documents: DataFrame, pair: TokenizerPair, id_col: str = "doc_i
 
     kind = documents.schema[id_col].dataType.simpleString()
     return (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(align, f"id {kind}, " + ", ".join(f"{c} array<int>" for c in GROUPS)).withColumnRenamed("id", id_col))
+            .mapInArrow(align, ", ".join([f"id {kind}", *ALIGNED])).withColumnRenamed("id", id_col))
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
-    """Add how common the links of each document are in all documents.
+    """Add how common the ``links`` of each document are in all documents.
 
-    A link joins the last tokens of a group, and its count says how many groups
-    of the corpus end in the same two tokens.  Adds ``n_links``, ``count_sum``
-    over the links, and ``n_best``, the links whose count no other A token
-    exceeds for their B token.
+    The count of a link says how many groups of the corpus end in the same two
+    tokens.  Adds ``n_links``, ``count_sum`` over the links, and ``n_best``, the
+    links whose count no other A token exceeds for their B token.  Select the
+    columns that are needed beside ``links`` first: they are written once.
     """
     aligned = written_table(aligned, "aligned-tokens")
     # At most one row per token and suffix: a few hundred thousand for common vocabularies.
-    links = aligned.select(*GROUPS).mapInArrow(_count_links, "link long, count long").groupBy("link").agg(
+    links = aligned.select("links").mapInArrow(_count_links, "link long, count long").groupBy("link").agg(
         F.sum("count").alias("count")).toArrow().sort_by("link")
     codes, counts = links["link"].to_numpy(), links["count"].to_numpy()
     other = codes & 0xFFFFFFFF
@@ -231,17 +229,17 @@ def score_links(aligned: DataFrame) -> DataFrame:
     np.maximum.at(highest, other, counts)
     shared = aligned.sparkSession.sparkContext.broadcast((codes, counts, counts == highest[other]))
 
-    @F.arrow_udf("struct<n_links:bigint,n_best:bigint,count_sum:bigint>")
-    def score(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
+    def score(links: pa.Array) -> pa.Array:
         known, count, best = shared.value
-        out = []
-        for codes, sizes in _linked(a, b, a_sizes, b_sizes):
-            at, edges = np.searchsorted(known, codes), np.append(0, np.cumsum(sizes))
-            out.append([sizes.astype(np.int64), *(np.diff(np.append(0, np.cumsum(v[at], dtype=np.int64))[edges]) for v in (best, count))])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*out) if out else [()] * 3)],
-                                          ["n_links", "n_best", "count_sum"])
+        out = [np.zeros((2, 0), np.int64)]
+        for first in range(0, len(links), 1024):
+            part = links.slice(first, 1024)
+            at, edges = np.searchsorted(known, part.flatten().to_numpy()), np.append(0, np.cumsum(part.value_lengths().to_numpy()))
+            out.append(np.stack([np.diff(np.append(0, np.cumsum(v[at], dtype=np.int64))[edges]) for v in (best, count)]))
+        return pa.StructArray.from_arrays([pa.array(row) for row in np.concatenate(out, axis=1)], ["n_best", "count_sum"])
 
-    return aligned.withColumn("_links", score(*GROUPS)).select(*aligned.columns, "_links.*")
+    return aligned.withColumn("_score", score("links")).select(*aligned.columns, F.size("links").cast("long").alias("n_links"), "_score.*")
 
 
 def write_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
@@ -259,14 +257,3 @@ def write_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.
     shown = np.column_stack([ids[:, None] >= powers, np.ones(len(ids), bool)])
     shown[:, digits - 1] = True
     return written[shown].tobytes()[:-1]
-
-
-def groups_digest() -> Column:
-    """SHA-256 (hexadecimal) of a document's groups as written by :func:`write_groups`; '' without tokens."""
-
-    @F.arrow_udf("string")
-    def digest(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        numbers = [[row.values.to_numpy(zero_copy_only=False) for row in column] for column in (a, b, a_sizes, b_sizes)]
-        return pa.array([hashlib.sha256(write_groups(*row)).hexdigest() if len(row[0]) else "" for row in zip(*numbers)], pa.string())
-
-    return digest(*GROUPS)
