@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline as MLPipeline
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,13 +104,14 @@ def emissions_for_untracked_persons(people_raw: DataFrame, trips_raw: DataFrame,
         return rows.select("ID", seen, "observed_co2_kg_week", F.lit(None).cast("double").alias("estimated_co2_kg_week"))
     numbers = [c for c, t in rows.dtypes if t == "double" and c != "observed_co2_kg_week"]
     words = [c for c, t in rows.dtypes if t == "string" and c != "ID"]
-    given = learn.agg(*(F.count(c).alias(c) for c in numbers), *(F.count_distinct(c).alias(c) for c in words)).first()
+    given = learn.agg(*(F.count(c).alias(c) for c in numbers)).first()
     numbers = [c for c in numbers if given[c]]  # an answer that nobody gives has no middle to fill in
     model = MLPipeline(stages=[
         Imputer(strategy="median", inputCols=numbers, outputCols=[f"_{c}" for c in numbers]),
         StringIndexer(inputCols=words, outputCols=[f"_{c}" for c in words], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"_{c}" for c in (*numbers, *words)], outputCol="_features"),
-        RandomForestRegressor(labelCol="_y", featuresCol="_features", predictionCol="_log", numTrees=trees, maxDepth=6, minInstancesPerNode=3,
-                              maxBins=max(32, 2 + max(given[c] for c in words)), seed=seed),
+        # As plain numbers: a tree takes no category with more values than there are persons to learn from.
+        SQLTransformer(statement="SELECT *, " + ", ".join(f"_{c} + 0 AS _{c}_number" for c in words) + " FROM __THIS__"),
+        VectorAssembler(inputCols=[*(f"_{c}" for c in numbers), *(f"_{c}_number" for c in words)], outputCol="_features"),
+        RandomForestRegressor(labelCol="_y", featuresCol="_features", predictionCol="_log", numTrees=trees, maxDepth=6, minInstancesPerNode=3, seed=seed),
     ]).fit(learn)
     return model.transform(rows).select("ID", seen, "observed_co2_kg_week", F.greatest(F.expm1("_log"), F.lit(0.0)).alias("estimated_co2_kg_week"))
