@@ -6,6 +6,9 @@ import numpy as np
 
 from tracecarbon.llm.words import ngram_hashes
 
+#: Words skipped in either list at an edit, the cheapest edits first.
+_JUMPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=lambda e: (max(e), sum(e)))
+
 
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     """Fewest insertions, deletions and replacements of words, or None if over ``most``.
@@ -47,6 +50,32 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return distance
 
 
+def follow_match(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int, int]:
+    """Follow equal words from ``a[i], b[j]`` on, across edits of up to three words.
+
+    Three equal words must come after an edit.  Returns where the match ends in
+    both lists and how many edits it crossed.
+    """
+    edits = 0
+    while True:
+        room = min(len(a) - i, len(b) - j)
+        step = 32
+        while room > 0:
+            same = a[i: i + min(step, room)] == b[j: j + min(step, room)]
+            run = len(same) if same.all() else int(np.argmin(same))
+            i, j, room = i + run, j + run, room - run
+            if run < len(same):
+                break
+            step *= 2
+        p, q = a[i: i + 6].tolist(), b[j: j + 6].tolist()
+        for x, y in _JUMPS:
+            if len(p) >= x + 3 and p[x: x + 3] == q[y: y + 3]:
+                i, j, edits = i + x, j + y, edits + max(x, y)
+                break
+        else:
+            return i, j, edits
+
+
 def shared(a: np.ndarray, b: np.ndarray) -> int:
     """How many items two lists have in common, repeated ones counted."""
     both = np.sort(np.concatenate([a, b]))
@@ -64,7 +93,11 @@ def edit_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float | None:
     if not longer or abs(len(a) - len(b)) > most:
         return None
     # An edit changes one word and two neighbouring pairs at most; all others must be in both texts.
-    if shared(a, b) < longer - most or shared(ngram_hashes(a, 2), ngram_hashes(b, 2)) < longer - 1 - 2 * most:
+    common = shared(a, b)
+    if common < longer - most or shared(ngram_hashes(a, 2), ngram_hashes(b, 2)) < longer - 1 - 2 * most:
         return None
-    distance = edit_distance(a, b, most)
+    i, j, edits = follow_match(a, b, 0, 0)
+    edits += max(len(a) - i, len(b) - j)
+    # The edits of one alignment are enough for the distance if no alignment can have fewer.
+    distance = edits if edits == longer - common else edit_distance(a, b, min(most, edits))
     return None if distance is None else 1 - distance / longer
