@@ -93,11 +93,18 @@ def edit_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float | None:
     if not longer or abs(len(a) - len(b)) > most:
         return None
     # An edit changes one word and two neighbouring pairs at most; all others must be in both texts.
-    common = shared(a, b)
-    if common < longer - most or shared(ngram_hashes(a, 2), ngram_hashes(b, 2)) < longer - 1 - 2 * most:
+    fewest = longer - shared(a, b)
+    if fewest > most or (fewest := max(fewest, (longer - shared(ngram_hashes(a, 2), ngram_hashes(b, 2))) // 2)) > most:
         return None
     i, j, edits = follow_match(a, b, 0, 0)
     edits += max(len(a) - i, len(b) - j)
-    # The edits of one alignment are enough for the distance if no alignment can have fewer.
-    distance = edits if edits == longer - common else edit_distance(a, b, min(most, edits))
+    # The edits of one alignment are the distance if no alignment can have fewer.
+    if edits == fewest:
+        return 1 - edits / longer
+    for _ in range(2):  # Equal words at either end never cost an edit.
+        n = min(len(a), len(b))
+        differs = a[:n] != b[:n]
+        same = int(np.argmax(differs)) if differs.any() else n
+        a, b = a[same:][::-1], b[same:][::-1]
+    distance = edit_distance(a, b, min(most, edits))
     return None if distance is None else 1 - distance / longer
