@@ -59,6 +59,14 @@ def test_rows_without_id_and_empty_table(spark):
     assert embedding_dedup.link_embeddings(df.limit(0)).count() == 0
 
 
+def test_input_may_use_the_inner_names(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0], "a", 7, 8), (2, [1.0, 0.1], "b", 9, None)],
+                               "vec_id long, embedding array<float>, _h1 string, id int, vector int")
+    out = embedding_dedup.link_embeddings(df)
+    assert out.columns == ["vec_id", "_h1", "id", "vector", "n_links", "component_id", "kept"]
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 7, 8, 1, 1, True), (2, "b", 9, None, 1, 1, False)]
+
+
 def test_layout_keeps_the_miss_rate():
     for n in (10, 10**5, 10**9):
         bits, tables = embedding_dedup.table_layout(n, 0.9, 1e-5)

@@ -36,6 +36,14 @@ def test_every_row_once_in_even_shards(spark):
         assert sorted(r["slot"] for r in out if r["shard"] == s) == list(range(n))
 
 
+def test_input_may_use_the_inner_names(spark):
+    rows = [(i, -i, str(i), i % 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "_row long, _block long, _line string, _cell int")
+    out = sharding.shuffle_into_shards(df, 4)
+    assert out.columns == [*df.columns, "shard", "slot"]
+    assert sorted(tuple(r)[:4] for r in out.collect()) == rows
+
+
 def test_places_are_uniform(spark):
     df = spark.range(4, numPartitions=2)
     seen = Counter()

@@ -131,11 +131,14 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """
     names = ("n_links", "component_id", "kept")
     usable = is_usable_vector(F.col(vector_col)) & F.col(id_col).isNotNull()
-    key = {"_h1": F.when(usable, F.xxhash64(vector_col)), "_h2": F.when(usable, F.xxhash64(F.lit(1), vector_col))}
-    rows = vectors.withColumns(key)
+    # Columns to return stay inside one column, so that their names cannot clash with those used here.
+    record = F.struct(*(F.col(f"`{c}`") for c in vectors.drop(vector_col, *names).columns))
+    rows = vectors.select(
+        record.alias("record"), F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
+        F.when(usable, F.xxhash64(vector_col)).alias("_h1"), F.when(usable, F.xxhash64(F.lit(1), vector_col)).alias("_h2"))
     distinct = written_table(
         rows.filter("_h1 IS NOT NULL").groupBy("_h1", "_h2")
-        .agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("weight"), F.first(vector_col).alias("vector")),
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector")),
         "distinct-vectors")
     bits, tables = table_layout(distinct.count(), min_cosine, miss)
     coded = written_table(distinct.select("id", "weight", "vector", _codes(bits, tables, seed)("vector").alias("codes")),
@@ -164,9 +167,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         .join(components.withColumnRenamed("node", "id"), "id", "left")
         .select("_h1", "_h2", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id")), "vector-classes")
-    return (
-        rows.drop(vector_col, *names).join(classes, ["_h1", "_h2"], "left").drop("_h1", "_h2")
-        .withColumns({"n_links": F.coalesce("n_links", F.lit(0)).cast("long"),
-                      "component_id": F.coalesce("component_id", id_col)})
-        .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
-    )
+    component = F.coalesce("component_id", "id")
+    return rows.drop("vector").join(classes, ["_h1", "_h2"], "left").select(
+        "record.*", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

@@ -93,8 +93,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, rows_per_
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     spark = rows.sparkSession
-    plain = rows.drop("shard", "slot")
-    stored = written_table(plain.withColumn("_row", F.monotonically_increasing_id()), "shard-input")
+    # Input columns stay inside one column, so that their names cannot clash with those used here.
+    record = F.struct(*(F.col(f"`{c}`") for c in rows.drop("shard", "slot").columns))
+    stored = written_table(rows.select(record.alias("record"), F.monotonically_increasing_id().alias("_row")), "shard-input")
     block = F.shiftright("_row", 33)
     # One line for each input partition.
     sizes = sorted(stored.groupBy(block.alias("block")).count().collect())
@@ -121,5 +122,5 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, rows_per_
     return (
         dealt.join(offsets, ["shard", "_cell"])
         .withColumn("slot", F.col("_offset") + place - 1)
-        .select(*plain.columns, "shard", "slot")
+        .select("record.*", "shard", "slot")
     )
