@@ -106,7 +106,8 @@ def process_batch(batch: DataFrame, batch_id: int, intervals: DataFrame, state:
         {"_day": F.to_date("local_ts"), "_batch": F.lit(batch_id).cast("long")})
     _write_batch(matched, state.points, ("_day", "_batch"))
 
-    stored = spark.read.parquet(state.points)
+    # Without any valid fix so far there is no file to take the columns from.
+    stored = spark.read.schema(matched.schema).parquet(state.points)
     touched = stored.filter(F.col("_batch") == batch_id).filter(F.col("tripkey").isNotNull()).select(
         "ID", "tripkey").distinct().checkpoint()
     # The touched trips' first and last date bound the partitions to read.
