@@ -64,6 +64,15 @@ def test_detect_stays_on_made_up_track():
     assert detect_stays(ts, lat, lon, 0.2, 1200) == [(0, 4), (5, 7)]
 
 
+def broadcasts(df):
+    df.count()
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_places_gather_no_stays_on_the_driver(spark, valid_points):
+    assert broadcasts(places.placed_stays(places.stay_points(valid_points).checkpoint())) == 0
+
+
 def test_frequent_places_are_transitive_components(spark):
     # Made-up stays: A-B 0.25 km apart, B-C 0.25 km apart (A-C 0.5 km), D far away.
     km_per_deg = 111.19492664455873
