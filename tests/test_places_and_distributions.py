@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -64,6 +66,36 @@ def test_detect_stays_on_made_up_track():
     assert detect_stays(ts, lat, lon, 0.2, 1200) == [(0, 4), (5, 7)]
 
 
+def test_dense_fixes_of_slow_walks_and_rests_take_no_longer_per_fix():
+    # Made-up track at ten fixes a second: rests and walks of eight minutes in turn.
+    n = 600_000
+    ts = np.floor(np.arange(n) / 10)
+    walking = (np.arange(n) // 4800) % 2 == 1
+    lat = 48 + np.cumsum(np.where(walking, 1e-6, 0)) + np.random.default_rng(3).normal(0, 1e-5, n)
+    begin = time.process_time()
+    stays = detect_stays(ts, lat, np.full(n, 2.0), 0.2, 1200)
+    assert time.process_time() - begin < 5
+    assert all(ts[j - 1] - ts[i] >= 1200 for i, j in stays)
+
+
+def test_detected_stays_equal_the_plain_scan():
+    rng = np.random.default_rng(5)
+    found = 0
+    for case in range(60):
+        # Made-up walks with pauses and single outliers.
+        n = int(rng.integers(1, 500))
+        ts = np.cumsum(rng.integers(0, (3, 20, 90)[case % 3], n)).astype(float)
+        moving = rng.random(n) < rng.random() * 0.2
+        lat = 48 + np.cumsum(rng.normal(0, 3e-4, n) * moving) + (rng.random(n) < 0.01) * 0.003
+        lon = 2 + np.cumsum(rng.normal(0, 3e-4, n) * moving)
+        start = dt.datetime(2025, 9, 1)
+        rows = [(start + dt.timedelta(seconds=t), a, b) for t, a, b in zip(ts.tolist(), lat.tolist(), lon.tolist())]
+        got = [(rows[i][0], rows[j - 1][0], j - i) for i, j in detect_stays(ts, lat, lon, 0.2, 1200)]
+        assert got == brute_stays(rows)
+        found += len(got)
+    assert found > 50
+
+
 def broadcasts(df):
     df.count()
     return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
