@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tracecarbon.operators.matching import match_points_to_trips
-from tracecarbon.operators.ordered import with_last_marker, with_predecessor
+from tracecarbon.operators.ordered import spread_rows, with_last_marker, with_predecessor
 from tracecarbon.operators.quality import overlapping_trips, point_match_profile
 
 BASE = dt.datetime(2025, 9, 1)
@@ -119,3 +119,12 @@ def test_overlaps_of_a_trip_with_a_mistyped_end_year(spark):
     trips = spark.createDataFrame(rows, "ID string, KEY string, start_ts timestamp_ntz, end_ts timestamp_ntz")
     want = sorted((i, k, m) for i, k, s, e in rows for j, m, u, v in rows if i == j and k < m and s <= v and u <= e)
     assert sorted((r["ID"], r["KEY_a"], r["KEY_b"]) for r in overlapping_trips(trips).collect()) == want
+
+
+def test_repeated_fixes_are_dealt_out_by_number(spark):
+    # Made-up fixes, each twice: tasks grow in number, not in size.
+    df = spark.range(40_000).select((F.col("id") % 20_000).alias("id"))
+    spread = spread_rows(df, "id", rows_per_task=1000)
+    tasks = spread.groupBy(F.spark_partition_id().alias("t")).agg(F.count("*").alias("n"), F.count_distinct("id").alias("ids")).collect()
+    assert len(tasks) == 40 and max(r["n"] for r in tasks) < 1500
+    assert sum(r["ids"] for r in tasks) == 20_000

@@ -34,6 +34,16 @@ def time_bucket(ts_col: Column | str, bucket_seconds: int) -> Column:
     return F.floor(ntz_seconds(ts_col) / F.lit(int(bucket_seconds))).cast("long")
 
 
+def spread_rows(df: DataFrame, *keys: str, rows_per_task: int = 500_000) -> DataFrame:
+    """Deal rows by ``keys`` to as many tasks as keep each at about ``rows_per_task`` rows.
+
+    Grouping or joining by these keys afterwards needs memory for one such
+    share, however large the table.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartition(tasks, *keys)
+
+
 def with_predecessor(
     df: DataFrame,
     keys: Sequence[str],

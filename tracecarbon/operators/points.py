@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecarbon.functions.parsing import id_from_path, strict_timestamp
+from tracecarbon.operators.ordered import spread_rows
 from tracecarbon.sources.files import TRACE_COLUMNS, require_columns
 
 POINT_COLUMNS: tuple[str, ...] = (
@@ -72,11 +73,11 @@ def deduplicate_fixes(raw: DataFrame) -> DataFrame:
     """One row per distinct (file, fix) with its earliest receipt time.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN, so
-    malformed rows stay, once each.  Partial aggregation collapses repeats
-    map-side before the shuffle.
+    malformed rows stay, once each.  Most fixes occur once, so the rows are
+    dealt out first: grouping before the shuffle would hold nearly all of them.
     """
     keys = ["source_file", *TRACE_COLUMNS]
-    return raw.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*keys, "received_at")
+    return spread_rows(raw, *keys).groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*keys, "received_at")
 
 
 def copied_trace_files(valid_points: DataFrame, min_overlap: float = 0.5) -> DataFrame:
