@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tracecarbon.operators.matching import match_points_to_trips
 from tracecarbon.operators.ordered import spread_rows, with_last_marker, with_predecessor
 from tracecarbon.operators.quality import overlapping_trips, point_match_profile
+from tracecarbon.plans.pipeline import Pipeline
 
 BASE = dt.datetime(2025, 9, 1)
 
@@ -121,6 +122,13 @@ def test_overlaps_of_a_trip_with_a_mistyped_end_year(spark):
     assert sorted((r["ID"], r["KEY_a"], r["KEY_b"]) for r in overlapping_trips(trips).collect()) == want
 
 
+def test_match_counts_do_not_depend_on_the_join(spark, sf001):
+    pl = Pipeline.from_folder(spark, sf001)
+    sent, dealt = (sorted(point_match_profile(pl.valid_points, pl.trip_intervals, broadcast_max_rows=n, max_trip_buckets=2).collect())
+                   for n in (10**6, None))
+    assert sent == dealt and len(sent) > 5
+
+
 def test_repeated_fixes_are_dealt_out_by_number(spark):
     # Made-up fixes, each twice: tasks grow in number, not in size.
     df = spark.range(40_000).select((F.col("id") % 20_000).alias("id"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecarbon.operators.ordered import time_bucket
+from tracecarbon.operators.ordered import spread_rows, time_bucket
 
 MATCHED_COLUMNS: tuple[str, ...] = (
     "ID", "tripkey", "local_ts", "lat", "lon", "speed", "valid", "trip_complexity", "Main_Mode_std",
@@ -141,18 +141,34 @@ def gps_with_trip(valid_points: DataFrame, intervals: DataFrame, **kwargs) -> Da
     return project_matched_points(match_points_to_trips(valid_points, intervals, **kwargs))
 
 
-def matches_per_time(
+def count_matches(
     valid_points: DataFrame, intervals: DataFrame, bucket_seconds: int = 3600,
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS, max_trip_buckets: int = DEFAULT_MAX_TRIP_BUCKETS,
 ) -> DataFrame:
-    """Per distinct ``(ID, local_ts)`` of valid points: ``n_rows`` point rows
-    and ``m``, the number of trips holding that instant.
+    """``ID`` of every valid point row and ``m``, the number of trips holding its time.
 
-    Whether a point matches depends only on its person and time, so every
-    point row with the same ``(ID, local_ts)`` has the same ``m``; collapsing
-    rows first (with map-side partial aggregation) keeps repeated rows
-    counted without any per-row identifier.
+    Each point meets one row with all trips of its person and time bucket, and
+    one with the person's very long trips, so that rows stay as they are and
+    nothing has to be grouped back by point.
     """
-    times = valid_points.groupBy("ID", "local_ts").agg(F.count(F.lit(1)).alias("n_rows"))
-    joined = match_points_to_trips(times, intervals, bucket_seconds, broadcast_max_rows)
-    return joined.groupBy("ID", "local_ts", "n_rows").agg(F.count_if(F.expr(IS_MATCHED)).alias("m"))
+    ordered = intervals.filter(F.col("start_ts") <= F.col("end_ts"))
+    span = _span(bucket_seconds)
+    is_long = span > max_trip_buckets
+    size = ordered.agg(F.coalesce(F.sum(F.when(is_long, 1).otherwise(span)), F.lit(0))).first()[0]
+    times = F.collect_list(F.struct("start_ts", "end_ts"))
+    short = trip_buckets(ordered.filter(~is_long), bucket_seconds).groupBy(
+        F.col("_t_id").alias("ID"), F.col("_t_bucket").alias("_p_bucket")).agg(times.alias("_short"))
+    long = ordered.filter(is_long).groupBy("ID").agg(times.alias("_long"))
+    points = valid_points.select("ID", "local_ts", time_bucket("local_ts", bucket_seconds).alias("_p_bucket"))
+    if broadcast_max_rows is not None and size <= broadcast_max_rows:
+        short, long = F.broadcast(short), F.broadcast(long)
+    else:
+        points = spread_rows(points, "ID", "_p_bucket")
+        short, long = short.hint("merge"), long.hint("merge")
+
+    def holding(trips: str):
+        inside = F.filter(trips, lambda t: F.col("local_ts").between(t["start_ts"], t["end_ts"]))
+        return F.when(F.col(trips).isNull(), 0).otherwise(F.size(inside))
+
+    return points.join(short, ["ID", "_p_bucket"], "left").join(long, "ID", "left").select(
+        "ID", (holding("_short") + holding("_long")).alias("m"))

@@ -20,7 +20,7 @@ from tracecarbon.functions.parsing import (
     trim_ws,
 )
 from tracecarbon.operators.cleaning import PLACEHOLDER_MARKERS, is_declared_trip
-from tracecarbon.operators.matching import DEFAULT_MAX_TRIP_BUCKETS, matches_per_time
+from tracecarbon.operators.matching import DEFAULT_MAX_TRIP_BUCKETS, count_matches
 from tracecarbon.operators.ordered import time_bucket
 from tracecarbon.operators.points import FIX_COLUMNS, point_is_valid, rejection_reason
 
@@ -123,13 +123,10 @@ def segment_row_counts(segments: DataFrame) -> DataFrame:
 
 def point_match_profile(valid_points: DataFrame, intervals: DataFrame, **kwargs) -> DataFrame:
     """Per person, valid point rows matching no trip, exactly one, or several."""
-    per_time = matches_per_time(valid_points, intervals, **kwargs)
-    n = F.col("n_rows")
-    g = per_time.groupBy("ID").agg(
-        F.sum(n).alias("n_points"),
-        F.sum(F.when(F.col("m") == 0, n).otherwise(0)).alias("n_unmatched"),
-        F.sum(F.when(F.col("m") == 1, n).otherwise(0)).alias("n_single"),
-        F.sum(F.when(F.col("m") >= 2, n).otherwise(0)).alias("n_multi"),
+    m = F.col("m")
+    g = count_matches(valid_points, intervals, **kwargs).groupBy("ID").agg(
+        F.count(F.lit(1)).alias("n_points"), F.count_if(m == 0).alias("n_unmatched"),
+        F.count_if(m == 1).alias("n_single"), F.count_if(m >= 2).alias("n_multi"),
     )
     return g.select("*", _pct(F.col("n_unmatched"), F.col("n_points")).alias("pct_unmatched"))
 
