@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracecarbon.llm.nearest_vectors import PStableTables, best_of_query, nearest_vectors, normal_below
+from tracecarbon.llm.nearest_vectors import PStableTables, _searcher, best_of_query, nearest_vectors, normal_below
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -89,3 +91,19 @@ def test_no_queries_and_empty_table(spark):
     df = spark.createDataFrame([(1, [1.0], "a")], SCHEMA)
     assert nearest_vectors(df, F.lit(False)).count() == nearest_vectors(df.limit(0), F.lit(True)).count() == 0
     assert nearest_vectors(df, F.lit(True)).count() == 0
+
+
+def test_search_memory_does_not_grow_with_the_buckets_visited():
+    # Made-up vectors in 400 buckets, all of which every query visits.
+    rng = np.random.default_rng(2)
+    x, q = rng.normal(size=(16_000, 4)), rng.normal(size=(1500, 4))
+    index = pa.table({"id": np.arange(len(x)), "vector": pa.array(list(x)), "code": np.arange(len(x)) % 400})
+    asks = pa.table({"query": np.arange(len(q)), "vector": pa.array(list(q)), "codes": pa.array([np.arange(400)] * len(q))})
+    tracemalloc.start()
+    found = _searcher(4, 20, pa.int64())(index, asks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    got = set(zip(found["query"].to_pylist(), found["id"].to_pylist()))
+    near = np.argsort(-(q @ x.T), axis=1)[:, :20]
+    assert got == {(i, int(j)) for i, row in enumerate(near) for j in row}

@@ -31,6 +31,8 @@ from tracecarbon.sources.files import written_table
 PILOT_QUERIES = 128
 #: Numbers in the vectors of one region of buckets, which are searched together.
 REGION = 1 << 22
+#: Candidates that the search of a region holds before it keeps only the best of each query.
+HELD = 1 << 21
 #: Width of a cell, in lengths of the longest vector.
 CELL = 2.5
 #: Cells on either side of a query's own that may be visited.
@@ -217,6 +219,13 @@ def _searcher(size: int, most: int, id_type: pa.DataType):
         who, bucket = who[order], bucket[order]
         slack = 1e-9 * np.sqrt((x * x).sum(1).max() * (q * q).sum(1).max())
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held = best = 0
+
+        def best_found() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            a, b, score = (np.concatenate(c) for c in zip(*found))
+            kept = best_of_query(a, score, most, slack)
+            return a[kept], b[kept], score[kept]
+
         for part in np.split(np.arange(len(who)), np.flatnonzero(np.diff(bucket)) + 1) if len(who) else ():
             first, last = begins[bucket[part[0]]], ends[bucket[part[0]]]
             step = max(1, (1 << 22) // (last - first))
@@ -229,11 +238,14 @@ def _searcher(size: int, most: int, id_type: pa.DataType):
                 else:
                     a, b = (i.ravel() for i in np.indices(score.shape))
                 found.append((rows[a], first + b, score[a, b]))
+                held += len(a)
+                # A query visits many buckets, each with as many candidates as are wanted in all.
+                if held > HELD + 2 * best:
+                    found = [best_found()]
+                    held = best = len(found[0][0])
         if not found:
             return empty
-        a, b, score = (np.concatenate(c) for c in zip(*found))
-        kept = best_of_query(a, score, most, slack)
-        a, b = a[kept], b[kept]
+        a, b, _ = best_found()
         # Summed in the same order for equal vectors, so that ties stay ties.
         score = np.concatenate([(q[a[i: i + 65536]] * x[b[i: i + 65536]]).sum(1) for i in range(0, len(a), 65536)])
         return pa.table({"query": asks["query"].take(pa.array(a)), "id": index["id"].take(pa.array(b)), "score": score})
