@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tracecarbon.llm.alignment import edit_distance
-from tracecarbon.llm.order_minhash import filled_bins, near_duplicates, order_minhash, within_reach
+from tracecarbon.llm.order_minhash import filled_bins, near_duplicates, order_minhash, pairs_within_reach, remaining_pairs, within_reach
 
 
 def plain_distance(a, b):
@@ -92,6 +93,31 @@ def test_word_counts_rule_out_no_similar_pair(a, b):
         assert within_reach(filled[:1], filled[1:], n[:1], n[1:], 0.8)[0].tolist() == [0]
 
 
+def test_pairs_of_a_large_block_need_little_memory():
+    rng = np.random.default_rng(3)
+    bits, n = rng.integers(0, 256, (2000, 256), dtype=np.uint8), np.full(2000, 1500)
+    bits[700] = bits[1900]
+    tracemalloc.start()
+    x, y = pairs_within_reach(bits[:1000], bits[1000:], n[:1000], n[1000:], 0.8)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    filled = np.unpackbits(bits, axis=1).astype(np.float32)
+    want = within_reach(filled[:1000], filled[1000:], n[:1000], n[1000:], 0.8)
+    assert [x.tolist(), y.tolist()] == [w.tolist() for w in want] and (700, 900) in zip(x, y)
+    assert most < 20e6
+
+
+def test_profiles_are_looked_up_once_for_each_document(spark):
+    # Made-up documents that share all of their 30 buckets.
+    texts = spark.createDataFrame([(i, bytes(256), 50) for i in range(4)], "id long, filled binary, n_words int")
+    placed = texts.crossJoin(spark.range(30).withColumnRenamed("id", "key")).selectExpr("key", "id", "n_words", "id AS component")
+    pairs = remaining_pairs(placed, texts.select("id", "filled"), 0.8)
+    assert sorted(map(tuple, pairs.collect())) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    # The join with the profiles reads one row for each document.
+    assert re.search(r"Join Inner, \(id#\d+L? = id#\d+L?\)\n[^\n]*(\n[^\n]*)?Aggregate \[id#", plan)
+
+
 def test_no_duplicates_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
     assert {(r["doc_id"], r["class_id"]) for r in near_duplicates(df).collect()} == {(1, 1), (2, 2)}

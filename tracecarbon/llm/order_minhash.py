@@ -27,8 +27,8 @@ SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,length:int,split:int,keys:array
 BINS = 2048
 #: Texts below so many words have too few runs of ``k`` words left after edits: theirs are shorter.
 SHORT_TEXT, SHORT_K = 100, 3
-#: Members of a large bucket that are compared with each other at once.
-BLOCK = 2048
+#: Members of a large bucket that one task compares with each other, and how many of them it takes at once.
+BLOCK, ROWS_AT_ONCE = 2048, 256
 
 
 def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -107,6 +107,18 @@ def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
     return np.nonzero((a @ b.T >= need) & (np.abs(n_a[:, None] - n_b) <= most))
 
 
+def pairs_within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`within_reach` for bins packed into bits, for a few texts of ``a`` at a time so that its tables stay small."""
+    other = np.unpackbits(b, axis=1).astype(np.float32)
+    found = [np.zeros((2, 0), np.int64)]
+    for at in range(0, len(a), ROWS_AT_ONCE):
+        rows = slice(at, at + ROWS_AT_ONCE)
+        x, y = within_reach(np.unpackbits(a[rows], axis=1).astype(np.float32), other, n_a[rows], n_b, least)
+        found.append(np.stack([x + at, y]))
+    x, y = np.concatenate(found, axis=1)
+    return x, y
+
+
 def _bits(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS // 8)
 
@@ -138,8 +150,7 @@ def _pair_finder(least: float):
         for size in members.value_lengths().to_pylist():
             at, end = end, end + size
             own, other = at + np.flatnonzero(asks[at:end]), at + np.flatnonzero(~asks[at:end])
-            filled = np.unpackbits(bits[at:end], axis=1).astype(np.float32)
-            x, y = within_reach(filled[own - at], filled[other - at], n[own], n[other], least)
+            x, y = pairs_within_reach(bits[own], bits[other], n[own], n[other], least)
             apart = groups[own][x] != groups[other][y]
             x, y = x[apart], y[apart]
             sizes.append(len(x))
@@ -163,7 +174,10 @@ def remaining_pairs(placed: DataFrame, profiles: DataFrame, least: float) -> Dat
         F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("all")
     ).select("key", F.col("largest.component").alias("largest"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
              F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("ask_blocks"))
-    member = placed.join(buckets, "key").join(profiles, "id")
+    # A document may be in many buckets: its profile is looked up once for all of them.
+    member = (
+        placed.join(buckets, "key").groupBy("id").agg(F.collect_list(F.struct("key", "n_words", "component", "largest", "blocks", "ask_blocks")).alias("b"))
+        .join(profiles, "id").select("id", "filled", F.explode("b").alias("b")).select("id", "filled", "b.*"))
     turn = F.xxhash64("id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["key", "x", "y", F.struct("id", "component", "n_words", "filled", "asks").alias("member")]
@@ -213,7 +227,7 @@ def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float)
 
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        rows = [parts(part) for part in slices(texts, 1 << 20)]
+        rows = [parts(part) for part in slices(texts, 1 << 18)]
         flat = {c: np.concatenate([r[c] for r in rows]) for c in ("n_words", "h1", "h2", "length", "split")}
         keys = [row for r in rows for row in r["keys"]]
         ends = np.append(0, np.cumsum([len(row) for row in keys])).astype(np.int32)
