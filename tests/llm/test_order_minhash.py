@@ -13,7 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tracecarbon.llm.alignment import edit_distance
-from tracecarbon.llm.order_minhash import filled_bins, near_duplicates, order_minhash, pairs_within_reach, remaining_pairs, within_reach
+from tracecarbon.llm.order_minhash import (
+    filled_bins,
+    near_duplicates,
+    order_minhash,
+    pairs_within_reach,
+    remaining_pairs,
+    repeated_words,
+    within_reach,
+)
 
 
 def plain_distance(a, b):
@@ -93,6 +101,24 @@ def test_word_counts_rule_out_no_similar_pair(a, b):
         assert within_reach(filled[:1], filled[1:], n[:1], n[1:], 0.8)[0].tolist() == [0]
 
 
+@settings(max_examples=200, deadline=None)
+@given(short_words, short_words)
+def test_repeated_words_rule_out_no_similar_pair(a, b):
+    texts, n = pa.array([" ".join(map(str, t)) for t in (a, b)]), np.array([len(a), len(b)])
+    profiles = np.hstack([filled_bins(texts), repeated_words(texts)])
+    if plain_distance(a, b) <= 0.2 * max(n) + 1e-9:
+        assert pairs_within_reach(profiles[:1], profiles[1:], n[:1], n[1:], 0.8)[0].tolist() == [0]
+
+
+def test_texts_that_repeat_different_words_are_not_aligned(spark):
+    # Made-up texts of the same ten words, each of which repeats another one of them.
+    texts = pa.array([" ".join([*"abcdefghij", *[w] * 90]) for w in "abcdefghij"])
+    profiles = [row.tobytes() for row in np.hstack([filled_bins(texts), repeated_words(texts)])]
+    placed = spark.createDataFrame([(1, i, 100, i) for i in range(10)], "key long, id long, n_words int, component long")
+    table = spark.createDataFrame([*enumerate(profiles)], "id long, filled binary")
+    assert remaining_pairs(placed, table, 0.8).count() == 0
+
+
 def test_pairs_of_a_large_block_need_little_memory():
     rng = np.random.default_rng(3)
     bits, n = rng.integers(0, 256, (2000, 256), dtype=np.uint8), np.full(2000, 1500)

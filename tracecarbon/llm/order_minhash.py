@@ -25,10 +25,14 @@ from tracecarbon.sources.files import discard_table, written_table
 SKETCH = "struct<n_words:int,h1:bigint,h2:bigint,length:int,split:int,keys:array<bigint>,filled:binary>"
 #: Bins that the words of a text fill, by the lowest bits of their hashes.
 BINS = 2048
+#: Counters for the further occurrences of repeated words, by other bits of their hashes.
+COUNTERS = 128
 #: Texts below so many words have too few runs of ``k`` words left after edits: theirs are shorter.
 SHORT_TEXT, SHORT_K = 100, 3
 #: Members of a large bucket that one task compares with each other, and how many of them it takes at once.
 BLOCK, ROWS_AT_ONCE = 2048, 256
+#: Pairs of texts whose profiles are compared at once.
+PAIRS_AT_ONCE = 4096
 
 
 def occurrence_labelled(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -96,6 +100,30 @@ def filled_bins(texts: pa.Array) -> np.ndarray:
     return np.packbits(filled.reshape(-1, BINS), axis=1)
 
 
+def repeated_words(texts: pa.Array) -> np.ndarray:
+    """How often words occur in each text beyond their first time, in ``COUNTERS`` counters that stop at 255."""
+    words = hash_words(*text_bytes(texts))
+    place = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    order = np.lexsort((words.hashes, place))
+    word, text = words.hashes[order], place[order]
+    again = np.flatnonzero((word[1:] == word[:-1]) & (text[1:] == text[:-1])) + 1
+    counter = text[again] * COUNTERS + (word[again] // np.uint64(BINS) % np.uint64(COUNTERS)).astype(np.int64)
+    return np.bincount(counter, minlength=len(texts) * COUNTERS).clip(0, 255).astype(np.uint8).reshape(-1, COUNTERS)
+
+
+def fewest_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Edits that the texts of each row differ by at least, from their profiles: filled bins, then counters of repeated words.
+
+    An edit takes one word out of a text, which empties one bin or lowers one counter.
+    """
+    bins = BINS // 8
+
+    def missing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(a[:, :bins] & ~b[:, :bins]).sum(1, dtype=np.int64) + (np.maximum(a, b) - b)[:, bins:].sum(1, dtype=np.int64)
+
+    return np.maximum(missing(a, b), missing(b, a))
+
+
 def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Places of all texts of ``a`` and ``b`` (filled bins and word counts) that may be ``least`` similar to each other.
 
@@ -108,29 +136,36 @@ def within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
 
 
 def pairs_within_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`within_reach` for bins packed into bits, for a few texts of ``a`` at a time so that its tables stay small."""
-    other = np.unpackbits(b, axis=1).astype(np.float32)
+    """:func:`within_reach` for profiles, for a few texts of ``a`` at a time so that its tables stay small.
+
+    Pairs whose repeated words leave no room for the similarity are left out too.
+    """
+    bins = BINS // 8
+    other = np.unpackbits(b[:, :bins], axis=1).astype(np.float32)
     found = [np.zeros((2, 0), np.int64)]
     for at in range(0, len(a), ROWS_AT_ONCE):
         rows = slice(at, at + ROWS_AT_ONCE)
-        x, y = within_reach(np.unpackbits(a[rows], axis=1).astype(np.float32), other, n_a[rows], n_b, least)
-        found.append(np.stack([x + at, y]))
+        x, y = within_reach(np.unpackbits(a[rows, :bins], axis=1).astype(np.float32), other, n_a[rows], n_b, least)
+        for i in range(0, len(x), PAIRS_AT_ONCE):
+            p, q = x[i: i + PAIRS_AT_ONCE] + at, y[i: i + PAIRS_AT_ONCE]
+            near = fewest_edits(a[p], b[q]) <= (1 - least) * np.maximum(n_a[p], n_b[q]) + 0.01
+            found.append(np.stack([p[near], q[near]]))
     x, y = np.concatenate(found, axis=1)
     return x, y
 
 
-def _bits(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS // 8)
+def _profiles(column: pa.Array) -> np.ndarray:
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), len(rows[0]) if rows else BINS // 8)
 
 
 def _may_be_similar(least: float):
-    """Column function: whether the filled bins of two texts leave room for the similarity."""
+    """Column function: whether the profiles of two texts leave room for the similarity."""
 
     @F.arrow_udf("boolean")
     def test(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
-        a, b, longer = _bits(a), _bits(b), np.maximum(n_a.to_numpy(), n_b.to_numpy())
-        missing = np.maximum(np.bitwise_count(a & ~b).sum(1), np.bitwise_count(b & ~a).sum(1))
-        return pa.array(missing <= (1 - least) * longer + 0.01)
+        longer = np.maximum(n_a.to_numpy(), n_b.to_numpy())
+        return pa.array(fewest_edits(_profiles(a), _profiles(b)) <= (1 - least) * longer + 0.01)
 
     return test
 
@@ -144,7 +179,7 @@ def _pair_finder(least: float):
         values = members.flatten()
         n, asks = (values.field(c).to_numpy(zero_copy_only=False) for c in ("n_words", "asks"))
         groups = values.field("component").dictionary_encode().indices.to_numpy()
-        bits = _bits(values.field("filled"))
+        bits = _profiles(values.field("filled"))
         sizes, firsts, seconds = [], [], []
         end = 0
         for size in members.value_lengths().to_pylist():
@@ -201,7 +236,7 @@ def table_count(min_similarity: float, k: int, picks: int, miss: float) -> int:
 
 
 def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float):
-    """Column function: word count, hashes, length class, keys and filled bins of a text.
+    """Column function: word count, hashes, length class, keys and profile of a text.
 
     Similar texts are in the same length class or in neighbouring ones, and
     meet in the lower class's successor or in the class itself.  The keys of
@@ -223,7 +258,8 @@ def _sketcher(k: int, picks: int, tables: int, seed: int, min_similarity: float)
                 keys[i] = np.append(row, keys[i]) if split[i] else row
         else:
             split[:] = 0
-        return {"n_words": counts, "h1": h1, "h2": h2, "length": length, "split": split, "keys": keys, "filled": [row.tobytes() for row in filled_bins(texts)]}
+        return {"n_words": counts, "h1": h1, "h2": h2, "length": length, "split": split, "keys": keys,
+                "filled": [row.tobytes() for row in np.hstack([filled_bins(texts), repeated_words(texts)])]}
 
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -311,9 +347,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in table.columns))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(side(profiles, "a"), "a").join(side(profiles, "b"), "b").filter(
+    def near_enough(pairs: DataFrame) -> DataFrame:
+        return pairs.join(side(profiles, "a"), "a").join(side(profiles, "b"), "b").filter(
             _may_be_similar(min_similarity)("filled_a", "filled_b", "n_words_a", "n_words_b")).select("a", "b")
+
+    def compare(pairs: DataFrame) -> DataFrame:
         return written_table(
             pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
             .select("a", "b", _similarity(min_similarity)("text_a", "text_b").alias("similarity")).filter("similarity IS NOT NULL"), "similar-pairs")
@@ -339,7 +377,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             pairs = pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().join(
                 tested, ["a", "b"], "left_anti")
         pairs = written_table(pairs, "pivot-pairs")
-        found = compare(pairs)
+        found = compare(near_enough(pairs))
         few = found.count() * 100 <= pairs.count()
         left = placed if tested is None else placed.filter("id != pivot.id")  # these pivots have met their whole bucket
         tested = pairs if tested is None else tested.unionByName(pairs)
